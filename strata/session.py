@@ -36,9 +36,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep stream checkpoints write below it; it must be
-    reachable from every executor, so there is no local fallback.
+    reachable from every executor, so there is no local fallback.  The Spark
+    context's checkpoint folder is pointed at it when not set yet.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the checkpoint root."""
+    import uuid
+    return f"{checkpoint_root(spark)}/strata/{job}/{uuid.uuid4().hex}"

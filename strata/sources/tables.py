@@ -49,3 +49,26 @@ def feed_endpoints(spark: SparkSession, root: str) -> DataFrame:
 
 def instrument_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, INSTRUMENT_MESSAGES)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, schema,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table's files: new files become new micro-batches.
+
+    A table stored as a single file is streamed from its folder with a file
+    name filter, since a file stream source needs a folder.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
