@@ -1,0 +1,96 @@
+"""Fixed-window means on a stream, with state bounded by a watermark.
+
+Each (borehole, instrument, window) is one state row holding counts, sums and
+the first and last reading time.  The state times out when the watermark
+reaches the window's end; the window is then emitted once and its state
+removed, so state holds only windows that can still receive readings.
+
+A reading is dropped when its time is below the current micro-batch's
+watermark (the greatest reading time of earlier batches minus the allowed
+lateness).  The check runs inside the state function against
+``getCurrentWatermarkMs``, because Spark's own late-row filter for stateful
+operators uses the previous batch's watermark and would keep some of them.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from strata.operators.analytics import PAIR
+
+STATE_SCHEMA = "n long, s_sl double, s_no double, s_ea double, s_rd double, t_first long, t_last long"
+_MEANS = ["surfaceLevel", "northing", "easting", "reading"]
+# Times cross into Python as epoch microseconds, independent of the session zone;
+# NaN flags travel beside the means, as pandas output would turn NaN into null.
+OUTPUT_SCHEMA = ("boreholeNumber string, instrument string, start_us long, readings long, "
+                 "surfaceLevel double, northing double, easting double, reading double, "
+                 "first_us long, last_us long, " + ", ".join(f"{m}_nan boolean" for m in _MEANS))
+_OUT_COLS = [f.split()[0] for f in OUTPUT_SCHEMA.split(", ")]
+
+
+def _emit(bh, inst, start_us, st) -> pd.DataFrame:
+    n, s_sl, s_no, s_ea, s_rd, t0, t1 = st
+    means = [s_sl / n, s_no / n, s_ea / n, s_rd / n]
+    return pd.DataFrame([(bh, inst, start_us, n, *means, t0, t1, *[math.isnan(m) for m in means])],
+                        columns=_OUT_COLS)
+
+
+def _window_means(width_us: int):
+    def update(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        bh, inst, start_us = key
+        start_us = int(start_us)
+        if state.hasTimedOut:
+            st = state.get
+            state.remove()
+            yield _emit(bh, inst, start_us, st)
+            return
+        watermark_ms = state.getCurrentWatermarkMs()
+        cutoff_us = watermark_ms * 1000
+        if state.exists:
+            n, s_sl, s_no, s_ea, s_rd, t0, t1 = state.get
+        else:
+            n, s_sl, s_no, s_ea, s_rd, t0, t1 = 0, 0.0, 0.0, 0.0, 0.0, None, None
+        for pdf in pdfs:
+            for t, sl, no, ea, rd in zip(pdf["t_us"].tolist(), pdf["surfaceLevel"].tolist(),
+                                         pdf["northing"].tolist(), pdf["easting"].tolist(),
+                                         pdf["reading"].tolist()):
+                if t < cutoff_us:
+                    continue
+                n += 1
+                s_sl += sl
+                s_no += float(no)
+                s_ea += float(ea)
+                s_rd += rd
+                t0 = t if t0 is None or t < t0 else t0
+                t1 = t if t1 is None or t > t1 else t1
+        if n == 0:
+            return
+        state.update((n, s_sl, s_no, s_ea, s_rd, int(t0), int(t1)))
+        end_ms = (start_us + width_us) // 1000
+        state.setTimeoutTimestamp(max(end_ms - 1, watermark_ms))
+    return update
+
+
+def windowed_means(timed: DataFrame, width_seconds: int = 10) -> DataFrame:
+    """Append-mode means per (borehole, instrument, epoch-aligned window).
+
+    ``timed`` must carry a watermark on ``t``.
+    """
+    width_us = width_seconds * 1_000_000
+    start_us = (F.floor(F.unix_micros("t") / F.lit(width_us)) * F.lit(width_us)).cast("long")
+    keyed = timed.select(*PAIR, start_us.alias("start_us"), F.unix_micros("t").alias("t_us"), "t",
+                         "surfaceLevel", "northing", "easting", "reading")
+    out = keyed.groupBy(*PAIR, "start_us").applyInPandasWithState(
+        _window_means(width_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    nan = F.lit(float("nan"))
+    return out.select(
+        *PAIR, F.timestamp_micros("start_us").alias("window_start"),
+        F.timestamp_micros(F.col("start_us") + F.lit(width_us)).alias("window_end"), "readings",
+        *[F.when(F.col(f"{m}_nan"), nan).otherwise(F.col(m)).alias(m) for m in _MEANS],
+        F.timestamp_micros("first_us").alias("ts_first"), F.timestamp_micros("last_us").alias("ts_last"))

@@ -106,3 +106,45 @@ def fold(rows):
         x[5] = (x[5] + y[5]) / 2
         x[6] = y[6]
     return tuple(x)
+
+
+# Reading times -------------------------------------------------------------
+
+import re
+from datetime import datetime, timedelta, timezone
+
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$")
+UTC = timezone.utc
+
+
+def parse_t(ts):
+    if ts is None or not ISO.match(ts):
+        return None
+    text = ts.replace("Z", "+00:00")
+    m = re.match(r"^(.*T\d\d:\d\d:\d\d)(\.\d+)?([+-]\d\d:\d\d)$", text)
+    frac = (m.group(2) or ".")[1:7].ljust(6, "0") if m.group(2) else "000000"
+    try:
+        dt = datetime.fromisoformat(m.group(1) + "." + frac + m.group(3))
+    except ValueError:
+        return None
+    return dt.astimezone(UTC)
+
+
+def distinct_rows(clean):
+    """{7-tuple: (copies, first_timestamp)} from clean rows."""
+    out = {}
+    for r in clean:
+        key = tuple(r[4:11])
+        c, f = out.get(key, (0, None))
+        out[key] = (c + 1, r[3] if f is None or r[3] < f else f)
+    return out
+
+
+def timed(rows7):
+    """[(7-tuple, t)] for rows whose ts parses."""
+    res = []
+    for k in rows7:
+        t = parse_t(k[6])
+        if t is not None:
+            res.append((k, t))
+    return res
