@@ -93,3 +93,79 @@ def history_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     back = spark.read.parquet(folder)
     return back.select("id", "boreholenumber", "instrument", "surfacelevel", "northing", "easting",
                        "reading", "ts", "month")
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+# Reading time of a history row: zoned ISO-8601 text as a UTC timestamp, else null.
+_T = ("CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?"
+      "(Z|[+-][0-9]{2}:[0-9]{2})') THEN timezone('UTC', try_cast(ts AS TIMESTAMPTZ)) END")
+
+HISTORY_COUNT_SQL = "SELECT count(*) AS record_count FROM record_history"
+
+INSTRUMENT_RECORDS_SQL = (
+    "SELECT id, boreholenumber, instrument, surfacelevel, northing, easting, reading, ts "
+    "FROM record_history WHERE instrument = 'piezometer'")
+
+INSTRUMENT_SAMPLE_SQL = INSTRUMENT_RECORDS_SQL + " ORDER BY id LIMIT 5"
+
+BOREHOLE_SERIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY t NULLS LAST, id) AS seq, id, instrument, surfacelevel, northing,
+       easting, reading, ts, t
+FROM (SELECT *, {_T} AS t FROM record_history WHERE boreholenumber = 'BH-7001')
+"""
+
+PIVOT_MAX_READING_SQL = f"""
+SELECT instrument, boreholenumber, t, max(reading) AS max_reading, count(*) AS records
+FROM (SELECT *, {_T} AS t FROM record_history) GROUP BY instrument, boreholenumber, t
+"""
+
+CHART_SERIES_SQL = """
+SELECT ts, boreholenumber, instrument, reading, max(reading) AS max_reading, count(*) AS records
+FROM record_history GROUP BY ts, boreholenumber, instrument, reading
+"""
+
+WIDE_DAILY_PIVOT_SQL = f"""
+SELECT instrument, boreholenumber,
+  max(reading) FILTER (WHERE d = DATE '2025-04-07') AS d_2025_04_07,
+  max(reading) FILTER (WHERE d = DATE '2025-04-08') AS d_2025_04_08,
+  max(reading) FILTER (WHERE d = DATE '2025-04-09') AS d_2025_04_09,
+  max(reading) FILTER (WHERE d = DATE '2025-04-10') AS d_2025_04_10,
+  max(reading) FILTER (WHERE d = DATE '2025-04-11') AS d_2025_04_11,
+  max(reading) FILTER (WHERE d = DATE '2025-04-12') AS d_2025_04_12,
+  max(reading) FILTER (WHERE d = DATE '2025-04-13') AS d_2025_04_13
+FROM (SELECT *, CAST({_T} AS DATE) AS d FROM record_history)
+WHERE d BETWEEN DATE '2025-04-07' AND DATE '2025-04-13'
+GROUP BY instrument, boreholenumber
+"""
+
+DASHBOARD_PIVOT_REPORT_SQL = f"""
+SELECT CASE WHEN grouping(instrument) = 0 THEN 'instrument' ELSE 'total' END AS row_level,
+       CASE WHEN grouping(t) = 0 THEN 'time' WHEN grouping(boreholenumber) = 0 THEN 'borehole'
+            ELSE 'total' END AS col_level,
+       instrument, boreholenumber, t, max(reading) AS max_reading
+FROM (SELECT *, {_T} AS t FROM record_history)
+GROUP BY GROUPING SETS ((instrument, boreholenumber, t), (instrument, boreholenumber), (instrument),
+                        (boreholenumber, t), (boreholenumber), ())
+"""
+
+HISTORY_DEDUP_COMPACTION_SQL = """
+SELECT min(id) AS id, boreholenumber, instrument, surfacelevel, northing, easting, reading, ts
+FROM record_history GROUP BY boreholenumber, instrument, surfacelevel, northing, easting, reading, ts
+"""
+
+BOREHOLE_CURRENT_STATE_MERGE_SQL = """
+SELECT id, boreholenumber, instrument, surfacelevel, northing, easting, reading, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY boreholenumber ORDER BY id DESC) AS r
+      FROM record_history WHERE boreholenumber IS NOT NULL) WHERE r = 1
+"""
+
+HISTORY_PARTITIONED_EXPORT_SQL = f"""
+SELECT id, boreholenumber, instrument, surfacelevel, northing, easting, reading, ts,
+       CAST(date_trunc('month', {_T}) AS DATE) AS month
+FROM record_history
+"""
+
+EXPORT_UNWRAP_SQL = """
+SELECT boreholenumber, instrument, surfacelevel, northing, easting, reading, ts FROM record_history
+"""
