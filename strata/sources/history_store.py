@@ -22,7 +22,8 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back as ``(id, json)``."""
     from pyspark.sql import functions as F
     lines = spark.read.text(folder)
-    return lines.select(F.get_json_object("value", "$.pk").cast("long").alias("id"),
+    # from_json accepts the bare Infinity tokens of the export; get_json_object does not.
+    return lines.select(F.from_json("value", "struct<pk:bigint>")["pk"].alias("id"),
                         F.col("value").alias("json"))
 
 
