@@ -167,6 +167,26 @@ def assign_ids(batch: DataFrame, start: Column, order: Sequence[str], buckets: i
     return numbered.withColumn("id", (start + F.col("_seq")).cast("long")).drop("_seq")
 
 
+def index_rows(df: DataFrame, start: int) -> DataFrame:
+    """Number rows ``start + 1 .. start + n`` in their current partition order.
+
+    A small job counts the rows of each partition; ids are then the partition's
+    offset plus the row's position in it, so no task sees every row.  The
+    numbering follows the physical order, so ``df`` should be cached when it is
+    used again afterwards.
+    """
+    staged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    counts = sorted(tuple(r) for r in staged.groupBy("_pid").count().collect())
+    offsets, total = {}, start
+    for pid, n in counts:
+        offsets[pid] = total
+        total += n
+    base = F.element_at(F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]),
+                        F.col("_pid")) if offsets else F.lit(start)
+    return staged.withColumn("id", (base + F.col("_pos") + F.lit(1)).cast("long")).drop("_pid", "_pos")
+
+
 def conform_records(readings: DataFrame) -> DataFrame:
     """Shape readings as history rows (lower-case names) and refuse over-long text.
 
