@@ -7,8 +7,10 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
-# Python workers import the package from the repository.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+# Python workers import the package from the repository, and test helpers
+# (such as injected fetch functions) from this folder.
+HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, HERE, os.environ.get("PYTHONPATH", "")] if p)
 
 
 @pytest.fixture(scope="session")
