@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.timeparse import is_iso_zoned, seconds_between, text_shape
 from strata.operators.ordered import previous_values, running_count, time_bucket
+from strata.operators.readings import rows_where
 from strata.schemas import ITEM_FIELD_NAMES, KNOWN_INSTRUMENTS
 
 PAIR = ["boreholeNumber", "instrument"]
@@ -237,12 +238,12 @@ def mixed_instrument_boreholes(clean: DataFrame) -> DataFrame:
 
 def envelope_count_mismatch(parsed: DataFrame) -> DataFrame:
     env = F.col("_env")
-    count = F.coalesce(F.size(env["items"]), F.lit(0))
-    count = F.when(env["items"].isNull(), F.lit(0)).otherwise(count).cast("int")
-    rows = parsed.where(F.col("parsed") & env["instruments"].isNotNull()).select(
-        "partition", "offset", env["instruments"].alias("instruments"), count.alias("item_count"),
-        env["units"].alias("units"), env["timezone"].alias("timezone"))
-    return rows.where(F.col("instruments") != F.col("item_count")).select(
+    count = F.when(env["items"].isNull(), F.lit(0)).otherwise(F.size(env["items"])).cast("int")
+    cond = F.col("parsed") & env["instruments"].isNotNull() & (env["instruments"] != count)
+    rows = rows_where(parsed, cond, [
+        F.col("partition"), F.col("offset"), env["instruments"].alias("instruments"), count.alias("item_count"),
+        env["units"].alias("units"), env["timezone"].alias("timezone")])
+    return rows.select(
         "partition", "offset", "instruments", "item_count",
         (F.col("instruments") - F.col("item_count")).cast("int").alias("diff"), "units", "timezone")
 

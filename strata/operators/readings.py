@@ -124,13 +124,22 @@ def dropped_items(log: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    """``df.where(cond).select(cols)`` for conditions over the parsed envelope.
+
+    A filter would be pushed below the projection that parses the JSON and
+    parse it again; a conditional ``inline`` keeps the parse in one place.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
+
+
 def parse_failures(log: DataFrame) -> DataFrame:
     """Messages that yield no envelope, with a reason and the text as decoded."""
     parsed = parse_messages(log, keep=["partition", "offset", "timestamp"])
-    return parsed.where(~F.col("parsed")).select(
-        "partition", "offset", "timestamp", F.col("parse_reason").alias("reason"),
+    return rows_where(parsed, ~F.col("parsed"), [
+        F.col("partition"), F.col("offset"), F.col("timestamp"), F.col("parse_reason").alias("reason"),
         F.make_valid_utf8(F.col("_text")).alias("raw"),
-    )
+    ])
 
 
 def distinct_readings(clean: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import readings as R
+from strata.session import scratch_folder
 from strata.sources import tables
 
 
@@ -54,3 +55,24 @@ def timed_clean(spark: SparkSession, root: str) -> DataFrame:
 def history(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return tables.record_history(spark, root)
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint folder and read it back.
+
+    Jobs whose plan branches several times over the same input (ordered steps
+    with boundary repairs, statistics joined back) would otherwise scan and
+    parse the raw log once per branch.  The written table also cuts lineage,
+    so a lost executor recomputes from it rather than from the log.
+    """
+    folder = scratch_folder(spark, job)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def timed_distinct_table(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return materialize(spark, timed_distinct(spark, root), job)
+
+
+def clean_table(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return materialize(spark, clean(spark, root), job)

@@ -66,7 +66,7 @@ def unparseable_timestamp_report(spark: SparkSession, root: str) -> DataFrame:
 
 def top_boreholes_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The busiest boreholes by clean readings, ties sharing a rank."""
-    return A.top_boreholes(C.clean(spark, root), k)
+    return A.top_boreholes(C.clean_table(spark, root, "top-boreholes"), k)
 
 
 def borehole_coordinate_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +76,7 @@ def borehole_coordinate_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def borehole_locations(spark: SparkSession, root: str) -> DataFrame:
     """Register of boreholes: usual position and level, instrument texts, volume."""
-    return A.borehole_register(C.clean(spark, root))
+    return A.borehole_register(C.clean_table(spark, root, "borehole-register"))
 
 
 def mixed_instrument_boreholes(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +131,7 @@ def close_interval_mean(spark: SparkSession, root: str, width_seconds: int = 10)
 
 def close_reading_sessions(spark: SparkSession, root: str, gap_seconds: int = 10) -> DataFrame:
     """Mean of bursts of readings separated by more than a 10-second gap."""
-    return A.gap_sessions(C.timed_distinct(spark, root), gap_seconds)
+    return A.gap_sessions(C.timed_distinct_table(spark, root, "sessions"), gap_seconds)
 
 
 def sliding_hour_mean(spark: SparkSession, root: str) -> DataFrame:

@@ -18,22 +18,22 @@ def borehole_latest_reading(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, root: str, min_hours: float = 6.0) -> DataFrame:
     """Reporting gaps longer than six hours per borehole and instrument."""
-    return S.reading_gaps(C.timed_distinct(spark, root), min_hours)
+    return S.reading_gaps(C.timed_distinct_table(spark, root, "reading-gaps"), min_hours)
 
 
 def reading_rate_of_change(spark: SparkSession, root: str) -> DataFrame:
     """Change per day between consecutive readings."""
-    return S.rate_of_change(C.timed_distinct(spark, root))
+    return S.rate_of_change(C.timed_distinct_table(spark, root, "rate-of-change"))
 
 
 def baseline_deviation(spark: SparkSession, root: str) -> DataFrame:
     """Change of every reading from its series' first reading."""
-    return S.baseline_deviation(C.timed_distinct(spark, root))
+    return S.baseline_deviation(C.timed_distinct_table(spark, root, "baseline"))
 
 
 def hourly_resample_interpolated(spark: SparkSession, root: str) -> DataFrame:
     """Each series on whole UTC hours by linear interpolation."""
-    return S.hourly_resample(C.timed_distinct(spark, root))
+    return S.hourly_resample(C.timed_distinct_table(spark, root, "resample"))
 
 
 def borehole_trend_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def borehole_trend_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def zscore_anomalies(spark: SparkSession, root: str, threshold: float = 4.0) -> DataFrame:
     """Readings more than four deviations from their series' mean."""
-    return S.zscore_anomalies(C.distinct(spark, root), threshold)
+    return S.zscore_anomalies(C.materialize(spark, C.distinct(spark, root), "zscore"), threshold)
 
 
 def sensor_drift_changepoints(spark: SparkSession, root: str) -> DataFrame:
@@ -60,20 +60,23 @@ def limit_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive breaching readings per series and limit."""
-    return S.breach_episodes(C.timed_distinct(spark, root), tables.trigger_limits(spark, root))
+    return S.breach_episodes(C.timed_distinct_table(spark, root, "breach-episodes"),
+                             tables.trigger_limits(spark, root))
 
 
 def time_to_limit_forecast(spark: SparkSession, root: str) -> DataFrame:
     """When each trending series reaches an alarm limit."""
-    timed = C.timed_distinct(spark, root)
+    timed = C.timed_distinct_table(spark, root, "time-to-limit")
     return S.time_to_limit(S.trend_fit(timed), S.latest_by_time(timed), tables.trigger_limits(spark, root))
 
 
 def neighbor_boreholes(spark: SparkSession, root: str, radius: int = 100) -> DataFrame:
     """Pairs of boreholes within 100 m, both orders."""
-    return P.pairs_within(A.borehole_register(C.clean(spark, root)), radius)
+    register = C.materialize(spark, A.borehole_register(C.clean_table(spark, root, "neighbors")), "register")
+    return P.pairs_within(register, radius)
 
 
 def borehole_site_components(spark: SparkSession, root: str, radius: int = 250) -> DataFrame:
     """Sites: connected groups of boreholes chained within 250 m."""
-    return P.connected_sites(spark, A.borehole_register(C.clean(spark, root)), radius)
+    register = C.materialize(spark, A.borehole_register(C.clean_table(spark, root, "sites")), "register")
+    return P.connected_sites(spark, register, radius)
