@@ -128,15 +128,23 @@ def drift_changepoints(timed: DataFrame, lookback_days: int = 7, threshold: floa
     """
     daily = finite_readings(timed).groupBy(*PAIR, F.to_date("t").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("day_mean"),
-        F.sum(F.col("reading") * F.col("reading")).alias("_ss"), F.sum("reading").alias("_s"))
+        (F.var_pop("reading") * F.count(F.lit(1))).alias("_m2"))
     trailing = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(-lookback_days, -1)
-    n = F.sum("readings").over(trailing)
-    s = F.sum("_s").over(trailing)
-    ss = F.sum("_ss").over(trailing)
-    with_base = daily.select(
-        *PAIR, "day", "readings", "day_mean", n.alias("baseline_readings"),
-        (s / n).alias("baseline_mean"),
-        F.sqrt(F.greatest(ss / n - (s / n) * (s / n), F.lit(0.0))).alias("baseline_sd"))
+    days = F.collect_list(F.struct(F.col("readings").cast("double").alias("n"), F.col("day_mean").alias("mean"),
+                                   F.col("_m2").alias("m2"))).over(trailing)
+
+    def chan(acc, x):
+        # Pairwise update of count, mean and sum of squared deviations (Chan et al.).
+        n = acc["n"] + x["n"]
+        delta = x["mean"] - acc["mean"]
+        return F.struct(n.alias("n"), (acc["mean"] + delta * x["n"] / n).alias("mean"),
+                        (acc["m2"] + x["m2"] + delta * delta * acc["n"] * x["n"] / n).alias("m2"))
+    zero = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+    base = F.aggregate(days, zero, chan)
+    with_base = daily.select(*PAIR, "day", "readings", "day_mean", base.alias("_b")).select(
+        *PAIR, "day", "readings", "day_mean", F.col("_b.n").cast("long").alias("baseline_readings"),
+        F.col("_b.mean").alias("baseline_mean"),
+        F.sqrt(F.try_divide(F.col("_b.m2"), F.col("_b.n"))).alias("baseline_sd"))
     shift = F.col("day_mean") - F.col("baseline_mean")
     flagged = with_base.where(
         (F.col("baseline_readings") >= min_readings) & (F.col("readings") >= 1)).select(
@@ -149,18 +157,32 @@ def drift_changepoints(timed: DataFrame, lookback_days: int = 7, threshold: floa
 
 # Limits --------------------------------------------------------------------
 
+# Most limit rows broadcast to every task; larger limit tables are shuffle-joined.
+MAX_BROADCAST_LIMITS = 100_000
+
+
 def applicable_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Pairs (reading, limit) where the limit's type matches and its borehole is
-    unset or the reading's.  The limits table is a small configuration table
-    and is broadcast."""
+    unset or the reading's.  The limits table is a configuration table; it is
+    broadcast after its row count is checked against ``MAX_BROADCAST_LIMITS``."""
     lim = limits.select(
         F.col("limit_id"), F.col("instrument").alias("_l_instrument"),
         F.col("boreholenumber").alias("_l_borehole"), "level", "lower_limit", "upper_limit")
-    joined = readings.join(F.broadcast(lim), readings["instrument"] == lim["_l_instrument"])
+    joined = readings.join(bounded_broadcast(lim, MAX_BROADCAST_LIMITS),
+                           readings["instrument"] == lim["_l_instrument"])
     return joined.where(F.col("_l_borehole").isNull() | (F.col("_l_borehole") == F.col("boreholeNumber"))
                         ).drop("_l_instrument", "_l_borehole")
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
+
+    The count runs on the (small) side itself, so the decision rests on its
+    actual size rather than on an estimate.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def breach_side() -> Column:
     low = F.col("lower_limit").isNotNull() & (F.col("reading") < F.col("lower_limit"))
     high = F.col("upper_limit").isNotNull() & (F.col("reading") > F.col("upper_limit"))

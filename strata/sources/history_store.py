@@ -33,10 +33,22 @@ def replace_table(rows: DataFrame, folder: str) -> None:
     rows.write.mode("errorifexists").parquet(folder)
 
 
-def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
-    """Write rows partitioned by ``by`` so scans can skip partitions; rows are
-    clustered by the partition columns first to keep files per partition few."""
-    rows.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(folder)
+def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str], files_per_partition: int = 8) -> None:
+    """Write rows partitioned by ``by`` so scans can skip partitions.
+
+    Rows are clustered on the partition columns plus a hash salt, so each
+    partition folder gets at most ``files_per_partition`` files and a large
+    partition (a busy instrument's month) is written by that many tasks.
+    """
+    salted = salt_for_write(rows, by, files_per_partition)
+    salted.write.mode("errorifexists").partitionBy(*by).parquet(folder)
+
+
+def salt_for_write(rows: DataFrame, by: Sequence[str], files_per_partition: int) -> DataFrame:
+    """Cluster rows on ``by`` and a hash of the whole row, dropped again after the shuffle."""
+    from pyspark.sql import functions as F
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_partition))
+    return rows.withColumn("_salt", salt).repartition(*by, "_salt").drop("_salt")
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:

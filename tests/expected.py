@@ -477,6 +477,26 @@ class Expected:
             out.extend((*x, m, sd, (x[5] - m) / sd) for x in v if abs(x[5] - m) > 4 * sd)
         return out, 7
 
+    def sensor_drift_changepoints(self):
+        daily = collections.defaultdict(lambda: collections.defaultdict(list))
+        for k, t in self.timed_d:
+            if math.isfinite(k[5]):
+                daily[_pair(k)][t.date()].append(k[5])
+        out = []
+        for p, days in daily.items():
+            rows = [(d, len(v), sum(v) / len(v), v) for d, v in sorted(days.items())]
+            for i, (d, n, mean, _) in enumerate(rows):
+                values = [x for r in rows[max(0, i - 7):i] for x in r[3]]
+                if len(values) < 3:
+                    continue
+                base = sum(values) / len(values)
+                sd = math.sqrt(sum((x - base) ** 2 for x in values) / len(values))
+                shift = mean - base
+                score = shift / sd if sd > 0 else None
+                if (score is not None and abs(score) > 4) or (score is None and shift != 0):
+                    out.append((*p, d, n, mean, base, sd, shift, score))
+        return out, 3
+
     def limit_breach_alerts(self):
         out = []
         for k in self.dist:

@@ -66,6 +66,7 @@ JOBS = {
     "borehole_trend_fit": (PS.borehole_trend_fit, _same),
     "time_to_limit_forecast": (PS.time_to_limit_forecast, _same),
     "zscore_anomalies": (PS.zscore_anomalies, _same),
+    "sensor_drift_changepoints": (PS.sensor_drift_changepoints, _same),
     "limit_breach_alerts": (PS.limit_breach_alerts, _same),
     "breach_episodes": (PS.breach_episodes, lambda r: (r[0], r[1], r[2], r[4], r[3], *r[5:])),
     "neighbor_boreholes": (PS.neighbor_boreholes, _same),
