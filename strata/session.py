@@ -32,15 +32,29 @@ def build_session(master: str | None = None, app_name: str = "strata",
     return builder.getOrCreate()
 
 
+_caller_root: str | None = None
+
+
+def use_checkpoint_root(folder: str | None) -> None:
+    """Name the folder to use when a session has no ``spark.checkpoint.dir``.
+
+    For callers that own their environment, such as test runs; on a cluster set
+    ``spark.checkpoint.dir`` to shared storage instead.
+    """
+    global _caller_root
+    _caller_root = folder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep stream checkpoints write below it; it must be
-    reachable from every executor, so there is no local fallback.  The Spark
-    context's checkpoint folder is pointed at it when not set yet.
+    reachable from every executor, so the library never picks a local folder
+    itself.  The Spark context's checkpoint folder is pointed at it when not
+    set yet.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or _caller_root
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     if sc.getCheckpointDir() is None:
