@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.timeparse import is_iso_zoned, seconds_between, text_shape
-from strata.operators.ordered import previous_values, running_count, time_bucket
+from strata.operators.ordered import run_numbers, time_bucket
 from strata.operators.readings import rows_where
 from strata.schemas import ITEM_FIELD_NAMES, KNOWN_INSTRUMENTS
 
@@ -91,10 +91,10 @@ def gap_sessions(timed: DataFrame, gap_seconds: int = 10, bucket_seconds: int =
     one starts a new session.  Sessions may span buckets; the bucketed previous
     value and running count stitch them without sorting a pair in one task."""
     bucket = time_bucket(F.col("t"), bucket_seconds)
-    with_prev = previous_values(timed, PAIR, ["t"], ["t"], bucket)
-    flagged = with_prev.withColumn(
-        "_starts", F.col("prev_t").isNull() | (seconds_between(F.col("t"), F.col("prev_t")) > gap_seconds))
-    numbered = running_count(flagged, PAIR, ["t"], "_starts", bucket, "_session")
+
+    def starts(cur, prev):
+        return prev.isNull() | (seconds_between(cur["t"], prev["t"]) > gap_seconds)
+    numbered = run_numbers(timed, PAIR, ["t"], ["t"], starts, bucket, "_session")
     agg = numbered.groupBy(*PAIR, "_session").agg(
         F.min("t").alias("session_start"),
         (F.max("t") + F.make_interval(secs=F.lit(gap_seconds))).alias("session_end"),

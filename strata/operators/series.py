@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.timeparse import days_since_trend_epoch, seconds_between
 from strata.operators.analytics import PAIR, finite_readings
-from strata.operators.ordered import previous_values, running_count, time_bucket
+from strata.operators.ordered import previous_values, run_numbers, time_bucket
 
 HOUR_US = 3_600_000_000
 
@@ -202,10 +202,10 @@ def breach_episodes(timed: DataFrame, limits: DataFrame, bucket_seconds: int = 3
     excess = F.greatest(F.col("lower_limit") - F.col("reading"), F.col("reading") - F.col("upper_limit"))
     rows = rows.withColumn("_excess", excess)
     bucket = time_bucket(F.col("t"), bucket_seconds)
-    prev = previous_values(rows, keys, ["t", "reading"], ["_breach"], bucket)
-    starts = prev.withColumn(
-        "_start", F.col("_breach") & (F.col("prev__breach").isNull() | ~F.col("prev__breach")))
-    numbered = running_count(starts, keys, ["t", "reading"], "_start", bucket, "_episode")
+
+    def starts(cur, prev):
+        return cur["_breach"] & (prev.isNull() | ~prev["_breach"])
+    numbered = run_numbers(rows, keys, ["t", "reading"], ["_breach"], starts, bucket, "_episode")
     return numbered.where(F.col("_breach")).groupBy(*keys, "_episode").agg(
         F.first("level").alias("level"),
         F.min("t").alias("start_t"), F.max("t").alias("end_t"),
