@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.envelope import with_envelope
 from strata.functions.timeparse import parse_reading_time
-from strata.schemas import CORRUPT_COLUMN, ITEM_TO_READING, READING_COLUMNS
+from strata.schemas import ITEM_TO_READING, READING_COLUMNS
 
 POSITION_COLUMNS = ["partition", "offset", "item_pos"]
 
@@ -164,7 +164,7 @@ def timed_readings(df: DataFrame, ts_col: str = "ts") -> DataFrame:
 
 
 __all__ = [
-    "CORRUPT_COLUMN", "POSITION_COLUMNS", "parse_messages", "envelope_headers", "flatten_items",
+    "POSITION_COLUMNS", "parse_messages", "envelope_headers", "flatten_items",
     "clean_items", "clean_readings", "dropped_items", "parse_failures", "distinct_readings",
-    "with_reading_time", "timed_readings", "drop_reason", "is_clean",
+    "with_reading_time", "timed_readings", "drop_reason", "is_clean", "rows_where",
 ]
