@@ -71,17 +71,24 @@ def history_dedup_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def borehole_current_state_merge(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
-    """Current-state table keyed by borehole, upserted from the history in id batches."""
+    """Current-state table keyed by borehole, upserted from the history in id batches.
+
+    Each batch is merged into the table's latest version and written as the
+    next version, so the state is a table on shared storage and each merge
+    reads the previous version instead of a growing lineage.
+    """
     hist = C.history(spark, root)
     bounds = hist.agg(F.min("id"), F.max("id")).first()
-    state = None
+    folder = scratch_folder(spark, "current-state")
     if bounds[0] is None:
         return H.upsert_latest(None, hist)
     lo, hi = bounds
     step = max(1, (hi - lo + batches) // batches)
-    for start in range(lo, hi + 1, step):
+    state = None
+    for version, start in enumerate(range(lo, hi + 1, step)):
         part = hist.where((F.col("id") >= start) & (F.col("id") < start + step))
-        state = H.upsert_latest(state, part)
+        history_store.replace_table(H.upsert_latest(state, part), f"{folder}/v{version}")
+        state = spark.read.parquet(f"{folder}/v{version}")
     return state
 
 
