@@ -20,6 +20,35 @@ from strata.schemas import RECORD_COLUMNS, RECORD_TEXT_LIMITS, RECORD_VALUE_COLU
 EXPORT_MODEL = "dashboard.record"
 
 
+# Display captions of the dashboard's fields, by history column.
+REPORT_CAPTIONS = {
+    "boreholenumber": "Borehole Number",
+    "instrument": "Instrument",
+    "surfacelevel": "Surface Level",
+    "northing": "Northing",
+    "easting": "Easting",
+    "reading": "Reading",
+    "ts": "Timestamp",
+}
+# Fields the dashboard reads as numbers.
+REPORT_NUMBERS = ("surfacelevel", "northing", "easting", "reading")
+
+
+def typed_report_view(history: DataFrame, time_as_datetime: bool = True) -> DataFrame:
+    """History rows as the dashboard types them: numbers as doubles, the time
+    as a timestamp (or kept as text, as the chart reads it), under display
+    captions."""
+    cols = []
+    for name, caption in REPORT_CAPTIONS.items():
+        c = F.col(name)
+        if name in REPORT_NUMBERS:
+            c = c.cast("double")
+        elif name == "ts" and time_as_datetime:
+            c = parse_reading_time(c)
+        cols.append(c.alias(caption))
+    return history.select(*cols)
+
+
 def record_count(history: DataFrame) -> DataFrame:
     return history.agg(F.count(F.lit(1)).alias("record_count"))
 

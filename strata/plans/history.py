@@ -26,6 +26,11 @@ def instrument_sample(spark: SparkSession, root: str, instrument: str = "piezome
     return H.sample_records(C.history(spark, root), instrument, n)
 
 
+def dashboard_typed_view(spark: SparkSession, root: str) -> DataFrame:
+    """History as the dashboard reads it: typed fields under display captions."""
+    return H.typed_report_view(C.history(spark, root))
+
+
 def borehole_series(spark: SparkSession, root: str, borehole: str = "BH-7001") -> DataFrame:
     """One borehole's history numbered in time order."""
     return H.borehole_series(C.history(spark, root), borehole)
@@ -173,6 +178,13 @@ SELECT id, boreholenumber, instrument, surfacelevel, northing, easting, reading,
 FROM record_history
 """
 
+DASHBOARD_TYPED_VIEW_SQL = f"""
+SELECT boreholenumber AS "Borehole Number", instrument AS "Instrument",
+       CAST(surfacelevel AS DOUBLE) AS "Surface Level", CAST(northing AS DOUBLE) AS "Northing",
+       CAST(easting AS DOUBLE) AS "Easting", CAST(reading AS DOUBLE) AS "Reading", {_T} AS "Timestamp"
+FROM record_history
+"""
+
 EXPORT_UNWRAP_SQL = """
 SELECT boreholenumber, instrument, surfacelevel, northing, easting, reading, ts FROM record_history
 """

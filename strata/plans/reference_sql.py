@@ -23,4 +23,5 @@ QUERIES: dict[str, str] = {
     "borehole_current_state_merge": H.BOREHOLE_CURRENT_STATE_MERGE_SQL,
     "history_partitioned_export": H.HISTORY_PARTITIONED_EXPORT_SQL,
     "export_unwrap": H.EXPORT_UNWRAP_SQL,
+    "dashboard_typed_view": H.DASHBOARD_TYPED_VIEW_SQL,
 }

@@ -24,6 +24,7 @@ JOBS = {
     "history_dedup_compaction": PH.history_dedup_compaction,
     "borehole_current_state_merge": PH.borehole_current_state_merge,
     "history_partitioned_export": PH.history_partitioned_export,
+    "dashboard_typed_view": PH.dashboard_typed_view,
 }
 
 
