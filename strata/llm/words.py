@@ -71,42 +71,51 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-class WordHasher:
-    """64-bit hashes of all words of a column of texts, without a loop over words.
+_UP, _DOWN = _powers(1 << 20, _BASE), _powers(1 << 20, _BASE_INVERSE)
 
-    A word's hash is a polynomial of its lower-cased bytes, read off prefix sums
-    over the column's buffer.  Two different words share a hash with a chance of
-    about 2^-64.
-    """
 
-    def __init__(self) -> None:
-        self.up, self.down = _powers(1 << 20, _BASE), _powers(1 << 20, _BASE_INVERSE)
-
-    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Word hashes in order, and for n texts n + 1 offsets into them."""
-        texts = texts.cast(pa.large_binary())
-        if texts.null_count:
-            texts = texts.fill_null(b"")
-        n = len(texts)
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + n + 1]
-        size = int(ends[-1] - ends[0])
-        if not size:
-            return np.zeros(0, np.uint64), np.zeros(n + 1, np.int64)
-        data = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]]]
-        ends = ends - ends[0]
-        if size > len(self.up):
-            self.up, self.down = _powers(size * 5 // 4, _BASE), _powers(size * 5 // 4, _BASE_INVERSE)
-        gap = _BREAK[data]
-        first = np.ones(size, bool)
-        first[1:] = gap[:-1]
-        first[ends[:-1][ends[:-1] < size]] = True
-        last = np.ones(size, bool)
-        last[:-1] = first[1:] | gap[1:]
-        starts = np.flatnonzero(first & ~gap)
-        stops = np.flatnonzero(last & ~gap) + 1
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[:size], out=sums[1:])
-        return mixed((sums[stops] - sums[starts]) * self.down[starts]), np.searchsorted(starts, ends)
+def byte_sums(data: bytes | np.ndarray) -> np.ndarray:
+    """Running sums of a polynomial over bytes, from which ``span_keys`` reads off any part."""
+    global _UP, _DOWN
+    data = np.frombuffer(data, np.uint8)
+    if len(data) >= len(_UP):
+        _UP, _DOWN = _powers(len(data) * 5 // 4, _BASE), _powers(len(data) * 5 // 4, _BASE_INVERSE)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _UP[:len(data)], out=sums[1:])
+    return sums
+
+
+def span_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit keys of the bytes between ``starts`` and ``ends``; equal bytes have equal keys."""
+    return (sums[ends] - sums[starts]) * _DOWN[starts]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of a column, in order, and for n texts n + 1 offsets into them.
+
+    Words are lower-cased from A to Z.  Their hashes are read off running sums over
+    the column's buffer, without a loop over words; two different words share a hash
+    with a chance of about 2^-64.
+    """
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = texts.fill_null(b"")
+    n = len(texts)
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + n + 1]
+    size = int(ends[-1] - ends[0])
+    if not size:
+        return np.zeros(0, np.uint64), np.zeros(n + 1, np.int64)
+    data = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]]]
+    ends = ends - ends[0]
+    gap = _BREAK[data]
+    first = np.ones(size, bool)
+    first[1:] = gap[:-1]
+    first[ends[:-1][ends[:-1] < size]] = True
+    last = np.ones(size, bool)
+    last[:-1] = first[1:] | gap[1:]
+    starts = np.flatnonzero(first & ~gap)
+    stops = np.flatnonzero(last & ~gap) + 1
+    return mixed(span_keys(byte_sums(data), starts, stops)), np.searchsorted(starts, ends)
 
 
 def slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
