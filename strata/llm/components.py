@@ -40,6 +40,12 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def contested(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` (key, id) whose bucket holds more than one item."""
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    return buckets.join(shared, "key").select("key", "id")
+
+
 def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the items in ``buckets`` (key, id), as (id, component).
 
@@ -48,8 +54,7 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame])
     """
     checkpoint_root(buckets.sparkSession)
     slot = F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("slot")
-    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    left = buckets.join(shared, "key").select("key", "id", slot, F.col("id").alias("component")).checkpoint()
+    left = buckets.select("key", "id", slot, F.col("id").alias("component")).checkpoint()
     found = None
     while not left.isEmpty():
         hubs = left.groupBy("key", "slot").agg(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import words as W
-from strata.llm.components import similar_groups
+from strata.llm.components import contested, similar_groups
 from strata.session import checkpoint_root
 
 #: 32 bands of 5 samples miss a pair of similarity 0.8 with a chance of 3 in a million.
@@ -137,8 +137,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     leaders = marked.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi").where("n > 0")
     buckets = leaders.select("id", F.posexplode("bands").alias("band", "k")).select(
         F.xxhash64("band", "k").alias("key"), "id")
-    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("key")
-    buckets = buckets.join(shared, "key").checkpoint()
+    buckets = contested(buckets).checkpoint()
     members = buckets.select("id").distinct()
     sketches = leaders.select("id", "n", "sketch").join(members, "id", "left_semi").checkpoint()
 

@@ -18,7 +18,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.words import documents, spaced, words_of
+from strata.llm.words import bound, documents, spaced, words_of
 from strata.session import checkpoint_root
 
 SYMBOLS = "[#*$%&|<>]"
@@ -29,11 +29,6 @@ MOST_WRONG, LEAST_FOUND = 0.005, 0.1
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def bound(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def window_hashes(words: Column) -> Column:
     """Hashes of all runs of ``WINDOW`` hashed words, in order; empty if there are fewer words.
 
