@@ -3,6 +3,7 @@
 Items that share a bucket may be similar.  Comparing all pairs of a bucket would grow
 with the square of its size, and a bucket can hold a large part of all items.  So
 each round picks a few hubs per bucket and compares only these with the rest of it.
+Later rounds pick more, for the few buckets that are still open.
 Items found similar join one component, and a bucket whose remaining items all lie in
 one component is finished: more links could not change the result.  The outcome is
 that of comparing every pair.
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
 
-HUBS = 8
+#: Hubs of a bucket in the first round, and how many times more in each further one.
+HUBS, MORE = 8, 4
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -53,10 +55,11 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame])
     similar one are left out.
     """
     checkpoint_root(buckets.sparkSession)
-    slot = F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("slot")
-    left = buckets.select("key", "id", slot, F.col("id").alias("component")).checkpoint()
-    found = None
+    left = buckets.select("key", "id", F.col("id").alias("component"))
+    found, hubs_now = None, HUBS
     while not left.isEmpty():
+        left = left.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(hubs_now)))
+        hubs_now *= MORE
         hubs = left.groupBy("key", "slot").agg(
             F.min(F.struct("id", "component")).alias("h")).select("key", "slot", "h.*")
         pairs = left.join(hubs.toDF("key", "hub_slot", "hub", "hub_component"), "key").where(
@@ -68,10 +71,9 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame])
             found = components(links if found is None else links.union(found.select("component", "id").toDF("a", "b")))
             rest = rest.drop("component").join(found, "id", "left").withColumn(
                 "component", F.coalesce("component", "id"))
-        rest = rest.select("key", "id", "slot", "component")
         # A hub still to come may only link items of different components.
         open_keys = rest.groupBy("key").agg(
             F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-        left = rest.join(open_keys, "key").select("key", "id", "slot", "component").checkpoint()
+        left = rest.join(open_keys, "key").select("key", "id", "component").checkpoint()
     empty = buckets.select("id", F.col("id").alias("component")).limit(0)
     return empty if found is None else found
