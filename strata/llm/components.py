@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_root
 
 #: Hubs of a bucket in the first round, and how many times more in each further one.
-HUBS, MORE = 8, 4
+HUBS, MORE = 1, 4
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -66,14 +66,15 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame])
             "id <> hub and component <> hub_component").select(
             F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         links = linked(pairs).select("a", "b").checkpoint()
-        rest = left.join(hubs.select("key", "slot", F.col("id").alias("hub")), ["key", "slot"]).where("id > hub")
         if not links.isEmpty():
             found = components(links if found is None else links.union(found.select("component", "id").toDF("a", "b")))
-            rest = rest.drop("component").join(found, "id", "left").withColumn(
+            left = left.drop("component").join(found, "id", "left").withColumn(
                 "component", F.coalesce("component", "id"))
         # A hub still to come may only link items of different components.
-        open_keys = rest.groupBy("key").agg(
+        open_keys = left.groupBy("key").agg(
             F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-        left = rest.join(open_keys, "key").select("key", "id", "component").checkpoint()
+        left = left.join(open_keys, "key").join(
+            hubs.select("key", "slot", F.col("id").alias("hub")), ["key", "slot"]).where("id > hub").select(
+            "key", "id", "component").checkpoint()
     empty = buckets.select("id", F.col("id").alias("component")).limit(0)
     return empty if found is None else found
