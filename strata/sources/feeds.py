@@ -17,6 +17,7 @@ import re
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,6 +49,12 @@ def next_link(headers: dict) -> str | None:
     return None
 
 
+def next_page(url: str, headers: dict) -> str | None:
+    """Address of the page after ``url``; a link may be relative to it."""
+    link = next_link(headers)
+    return urljoin(url, link) if link else None
+
+
 def _pages(fetch: Fetch, timeout: float, interval: float, rounds: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -61,7 +68,7 @@ def _pages(fetch: Fetch, timeout: float, interval: float, rounds: int):
                         try:
                             status, headers, body = fetch(current, timeout)
                             out.append((feed, rnd, page, current, status, now, body, None))
-                            current = next_link(headers)
+                            current = next_page(current, headers)
                         except Exception as exc:
                             out.append((feed, rnd, page, current, None, now, None, f"{type(exc).__name__}: {exc}"))
                             current = None

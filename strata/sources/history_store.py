@@ -51,14 +51,25 @@ def salt_for_write(rows: DataFrame, by: Sequence[str], files_per_partition: int)
     return rows.withColumn("_salt", salt).repartition(*by, "_salt").drop("_salt")
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Append one batch of history rows under ``batch=<id>``.
+def batch_folder(table: str, writer: str, batch_id: int) -> str:
+    """Where one writer's batch lies in a table that several may append to.
 
-    The batch's folder is overwritten as a whole, so a retried batch replaces
-    its own earlier attempt instead of appending twice; other batches are never
-    touched.
+    ``writer`` names a stream by its query id, which stays the same when the stream
+    restarts from its checkpoint and is new with a new checkpoint.
     """
-    rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+    return f"{table.rstrip('/')}/query={writer}/batch={batch_id}"
+
+
+def append_batch(rows: DataFrame, table: str, batch_id: int, writer: str) -> str:
+    """Append one batch of history rows in its own folder, and return that.
+
+    The batch's folder is overwritten as a whole, so a retried batch replaces its own
+    earlier attempt instead of appending twice; other batches and the batches of other
+    writers are never touched.
+    """
+    folder = batch_folder(table, writer, batch_id)
+    rows.write.mode("overwrite").parquet(folder)
+    return folder
 
 
 EXPORT_SCHEMA = StructType([StructField("id", LongType()), StructField("json", StringType())])

@@ -45,3 +45,11 @@ def test_landing_and_publishing(spark, tmp_path):
     assert len(landed) == 8
     msgs = feeds.as_raw_messages(pages).collect()
     assert len(msgs) == 8 and {m.topic for m in msgs} == {"monitoring"} and all(m.key is None for m in msgs)
+
+
+def test_next_links_may_be_relative():
+    from strata.sources.feeds import next_page
+    page = "https://feeds.example/wells?page=1"
+    for link in ("?page=2", "/wells?page=2", "https://feeds.example/wells?page=2"):
+        assert next_page(page, {"Link": f'<{link}>; rel="next"'}) == "https://feeds.example/wells?page=2"
+    assert next_page(page, {}) is None
