@@ -1,12 +1,14 @@
 """Groups of similar items from candidate buckets, without listing a bucket's pairs.
 
 Items that share a bucket may be similar.  Comparing all pairs of a bucket would grow
-with the square of its size, and a bucket can hold a large part of all items.  So
-each round picks a few hubs per bucket and compares only these with the rest of it.
-Later rounds pick more, for the few buckets that are still open.
-Items found similar join one component, and a bucket whose remaining items all lie in
-one component is finished: more links could not change the result.  The outcome is
-that of comparing every pair.
+with the square of its size, and a bucket can hold a large part of all items.  So a
+few hubs per bucket are compared with the rest of it first.  Items found similar join
+one component, and a bucket whose remaining items all lie in one component is
+finished: more links could not change the result.
+
+What is left are items that resemble many others a little.  Two sets can only be similar
+if they share one of their rarest members, so the last candidates are looked up by
+these.  The outcome is that of comparing every pair.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
 
-#: Hubs of a bucket in the first round, and how many times more in each further one.
-HUBS, MORE = 1, 4
+#: Hubs of a bucket in each round.
+HUBS = 1, 4
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -48,33 +50,61 @@ def contested(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared, "key").select("key", "id")
 
 
-def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def rare_pairs(items: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b), a < b, of different components that may share ``percent`` of their union, and some more.
+
+    ``items`` has (id, component), ``sets`` (id, set).  Members of a set are ordered from
+    rare to common.  The rarest one that two similar sets share comes early in both: the
+    sizes tell how early, and the smaller set's part is the shorter one.
+    """
+    members = sets.select("id", F.size("set").alias("n"), F.explode("set").alias("member"))
+    counts = members.groupBy("member").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    # Members that no other set holds come first; their number is all that matters.
+    ordered = members.join(counts, "member").groupBy("id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("held", "member"))).alias("shared"))
+    placed = ordered.join(items, "id").select(
+        "id", "component", "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode("shared").alias("at", "m"))
+    early = placed.select(
+        "id", "component", "n", "m.member", (F.col("alone") + F.col("at")).alias("at")).where(
+        f"at <= n - ({percent} * n + 99) div 100")
+    short = early.where(f"at <= n - (2 * {percent} * n + {99 + percent}) div ({100 + percent})")
+    return short.toDF("x", "cx", "nx", "member", "px").join(early.toDF("y", "cy", "ny", "member", "py"), "member").where(
+        f"cx <> cy and (nx < ny or nx = ny and x < y) and 100 * nx >= {percent} * ny").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
+                   sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components of the items in ``buckets`` (key, id), as (id, component).
 
-    ``linked`` keeps those of its pairs (a, b), a < b, that are similar.  Items with no
+    ``linked`` keeps those of its pairs (a, b), a < b, that share ``percent`` of their
+    union; ``sets`` gives the sets (id, set) of the items in its column id.  Items with no
     similar one are left out.
     """
     checkpoint_root(buckets.sparkSession)
     left = buckets.select("key", "id", F.col("id").alias("component"))
-    found, hubs_now = None, HUBS
-    while not left.isEmpty():
+    found = buckets.select("id", F.col("id").alias("component")).limit(0)
+
+    def joined(links: DataFrame) -> DataFrame:
+        return found if links.isEmpty() else components(links.union(found.select("component", "id")))
+
+    for hubs_now in HUBS:
         left = left.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(hubs_now)))
-        hubs_now *= MORE
         hubs = left.groupBy("key", "slot").agg(
             F.min(F.struct("id", "component")).alias("h")).select("key", "slot", "h.*")
         pairs = left.join(hubs.toDF("key", "hub_slot", "hub", "hub_component"), "key").where(
             "id <> hub and component <> hub_component").select(
             F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        links = linked(pairs).select("a", "b").checkpoint()
-        if not links.isEmpty():
-            found = components(links if found is None else links.union(found.select("component", "id").toDF("a", "b")))
-            left = left.drop("component").join(found, "id", "left").withColumn(
-                "component", F.coalesce("component", "id"))
+        found = joined(linked(pairs).select("a", "b").checkpoint())
+        left = left.drop("component").join(found, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
         # A hub still to come may only link items of different components.
         open_keys = left.groupBy("key").agg(
             F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
         left = left.join(open_keys, "key").join(
             hubs.select("key", "slot", F.col("id").alias("hub")), ["key", "slot"]).where("id > hub").select(
             "key", "id", "component").checkpoint()
-    empty = buckets.select("id", F.col("id").alias("component")).limit(0)
-    return empty if found is None else found
+        if left.isEmpty():
+            return found
+    items = left.select("id", "component").distinct().checkpoint()
+    return joined(linked(rare_pairs(items, sets(items.select("id")), percent)).select("a", "b").checkpoint())

@@ -51,7 +51,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     checkpoint_root(docs.sparkSession)
     lines = _lines(docs, key, text)
-    least = F.slice(F.array_sort(shingles(F.col("line"))), 1, LEAST)
+    least = F.slice(F.sort_array(shingles(F.col("line"))), 1, LEAST)
     signed = lines.select("id", F.struct("doc", "place").alias("at"), least.alias("s")).select(
         "id", "at", *[F.get("s", F.lit(i)).alias(f"s{i}") for i in range(LEAST)])
     distinct = signed.groupBy("id").agg(
@@ -60,18 +60,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bands = F.array(*[F.when(F.col(f"s{b}").isNotNull(), F.xxhash64(f"s{a}", f"s{b}"))
                       for a, b in combinations(range(LEAST), 2)])
     buckets = contested(distinct.select(F.explode(F.array_compact(bands)).alias("key"), "id")).checkpoint()
-    texts = lines.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
-        F.min("line").alias("line")).checkpoint()
+    sets = lines.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
+        F.min("line").alias("line")).select("id", shingles(F.col("line")).alias("set")).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        def similar(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets[0], sets[1]))
-            return 100 * common >= PERCENT * (F.size(sets[0]) + F.size(sets[1]) - common)
+        common = F.size(F.array_intersect("x", "y"))
+        return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(
+            100 * F.least(F.size("x"), F.size("y")) >= PERCENT * F.greatest(F.size("x"), F.size("y"))).where(
+            100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-        both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-        return both.where(bound(F.array(shingles(F.col("x")), shingles(F.col("y"))), similar)).select("a", "b")
-
-    groups = similar_groups(buckets, linked)
+    groups = similar_groups(buckets, linked, lambda ids: sets.join(ids, "id", "left_semi"), PERCENT)
     grouped = distinct.select("id", "n", "first").join(groups, "id", "left")
     leaders = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("leader"))
     doubled = grouped.where("n > 1 or component is not null").join(leaders, "component", "left").select(
@@ -87,13 +85,15 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     All rows stay; a text of which no line is left becomes empty.  Null texts stay null.
     """
     drops = repeated_lines(docs, key, text).distinct().groupBy(key).agg(F.collect_list("place").alias("__places"))
-    lines = F.split(text, "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__places")
-    left = F.array_join(F.transform(places, lambda i: F.get("__lines", i)), "\n")
-    return docs.drop("n_removed").join(drops, key, "left").withColumn(
-        "__lines", F.when(F.col("__places").isNotNull(), lines)).withColumns({
-            text: F.when(F.col("__places").isNull(), F.col(text)).otherwise(left),
-            "n_removed": F.coalesce(F.array_size("__places"), F.lit(0))}).drop("__places", "__lines")
+
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__places")
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    # A text is split once, not once for each of its lines.
+    return docs.drop("n_removed").join(drops, key, "left").withColumns({
+        text: F.when(F.col("__places").isNull(), F.col(text)).otherwise(bound(F.split(text, "\n"), left)),
+        "n_removed": F.coalesce(F.array_size("__places"), F.lit(0))}).drop("__places")
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

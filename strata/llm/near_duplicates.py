@@ -147,16 +147,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         return pairs.join(a, "a").join(b, "b").where(
             (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")) & (ones <= MOST_ONES)).select("a", "b")
 
+    def full_sets(ids: DataFrame) -> DataFrame:
+        return slim.join(ids, "id", "left_semi").dropDuplicates(["id"]).select(
+            "id", shingle_hashes(F.col("text"), width).alias("set")).checkpoint()
+
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = close(pairs).checkpoint()
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = slim.join(needed, "id", "left_semi").select("id", shingle_hashes(F.col("text"), width).alias("set"))
-        sets = sets.checkpoint()
+        sets = full_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         both = F.size(F.array_intersect("x", "y"))
         return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(
             100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
 
-    groups = similar_groups(buckets, linked)
+    groups = similar_groups(buckets, linked, full_sets, percent)
     found = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "n", "mark", F.coalesce("component", "first").alias("component"))
     return marked.select("id", "n", "mark").join(found, ["n", "mark"], "left").select(
