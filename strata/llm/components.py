@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.llm.words import saved
 
 #: Hubs of a bucket in each round.
 HUBS = 1, 4
@@ -30,15 +30,15 @@ def components(edges: DataFrame) -> DataFrame:
     Every round, each vertex takes the least label around it and then that label's own
     label, until nothing changes.  Only vertices with links are returned.
     """
-    both = edges.union(edges.select("b", "a")).distinct().toDF("id", "next").checkpoint()
-    labels = both.groupBy("id").agg(F.least("id", F.min("next")).alias("component")).checkpoint()
+    both = edges.union(edges.select("b", "a")).distinct().toDF("id", "next").transform(saved)
+    labels = both.groupBy("id").agg(F.least("id", F.min("next")).alias("component")).transform(saved)
     while True:
         near = both.join(labels.toDF("next", "component"), "next").groupBy("id").agg(F.min("component").alias("near"))
         stepped = labels.join(near, "id").select(
             "id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         up = labels.select(F.col("id").alias("component"), F.col("component").alias("up"))
         jumped = stepped.join(up, "component", "left").select(
-            "id", "old", F.least("component", F.coalesce("up", "component")).alias("component")).checkpoint()
+            "id", "old", F.least("component", F.coalesce("up", "component")).alias("component")).transform(saved)
         labels = jumped.select("id", "component")
         if jumped.where("component <> old").isEmpty():
             return labels
@@ -81,7 +81,6 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
     union; ``sets`` gives the sets (id, set) of the items in its column id.  Items with no
     similar one are left out.
     """
-    checkpoint_root(buckets.sparkSession)
     left = buckets.select("key", "id", F.col("id").alias("component"))
     found = buckets.select("id", F.col("id").alias("component")).limit(0)
 
@@ -95,7 +94,7 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
         pairs = left.join(hubs.toDF("key", "hub_slot", "hub", "hub_component"), "key").where(
             "id <> hub and component <> hub_component").select(
             F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        found = joined(linked(pairs).select("a", "b").checkpoint())
+        found = joined(linked(pairs).select("a", "b").transform(saved))
         left = left.drop("component").join(found, "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
         # A hub still to come may only link items of different components.
@@ -103,8 +102,8 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
             F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
         left = left.join(open_keys, "key").join(
             hubs.select("key", "slot", F.col("id").alias("hub")), ["key", "slot"]).where("id > hub").select(
-            "key", "id", "component").checkpoint()
+            "key", "id", "component").transform(saved)
         if left.isEmpty():
             return found
-    items = left.select("id", "component").distinct().checkpoint()
-    return joined(linked(rare_pairs(items, sets(items.select("id")), percent)).select("a", "b").checkpoint())
+    items = left.select("id", "component").distinct().transform(saved)
+    return joined(linked(rare_pairs(items, sets(items.select("id")), percent)).select("a", "b").transform(saved))

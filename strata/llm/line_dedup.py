@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import contested, similar_groups
-from strata.llm.words import bound, documents
-from strata.session import checkpoint_root
+from strata.llm.words import bound, documents, saved
 
 SHINGLE = 12
 #: Least characters of a line that may be removed; shorter ones repeat by chance.
@@ -49,19 +48,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     First means the least key, then the least place.  A document without a key never
     loses a line.  Rows with the same key count as one document.
     """
-    checkpoint_root(docs.sparkSession)
     lines = _lines(docs, key, text)
     least = F.slice(F.sort_array(shingles(F.col("line"))), 1, LEAST)
     signed = lines.select("id", F.struct("doc", "place").alias("at"), least.alias("s")).select(
         "id", "at", *[F.get("s", F.lit(i)).alias(f"s{i}") for i in range(LEAST)])
     distinct = signed.groupBy("id").agg(
         F.count(F.lit(1)).alias("n"), F.min("at").alias("first"),
-        *[F.min(f"s{i}").alias(f"s{i}") for i in range(LEAST)]).checkpoint()
+        *[F.min(f"s{i}").alias(f"s{i}") for i in range(LEAST)]).transform(saved)
     bands = F.array(*[F.when(F.col(f"s{b}").isNotNull(), F.xxhash64(f"s{a}", f"s{b}"))
                       for a, b in combinations(range(LEAST), 2)])
-    buckets = contested(distinct.select(F.explode(F.array_compact(bands)).alias("key"), "id")).checkpoint()
+    buckets = contested(distinct.select(F.explode(F.array_compact(bands)).alias("key"), "id")).transform(saved)
     sets = lines.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
-        F.min("line").alias("line")).select("id", shingles(F.col("line")).alias("set")).checkpoint()
+        F.min("line").alias("line")).select("id", shingles(F.col("line")).alias("set")).transform(saved)
 
     def linked(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("x", "y"))

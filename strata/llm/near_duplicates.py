@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import words as W
 from strata.llm.components import contested, similar_groups
-from strata.session import checkpoint_root
+from strata.llm.words import saved
 
 #: 32 bands of 5 samples miss a pair of similarity 0.8 with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
@@ -130,16 +130,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     row is kept.  Null texts and texts without words are linked with nothing and kept.
     Keys should be distinct; repeated rows are classed alike.
     """
-    checkpoint_root(docs.sparkSession)
     slim = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    marked = slim.select("id", sketched(F.col("text"), width).alias("s")).select("id", "s.*").checkpoint()
-    classes = marked.where("n > 0").groupBy("n", "mark").agg(F.min("id").alias("first")).checkpoint()
+    marked = slim.select("id", sketched(F.col("text"), width).alias("s")).select("id", "s.*").transform(saved)
+    classes = marked.where("n > 0").groupBy("n", "mark").agg(F.min("id").alias("first")).transform(saved)
     leaders = marked.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi").where("n > 0")
     buckets = leaders.select("id", F.posexplode("bands").alias("band", "k")).select(
         F.xxhash64("band", "k").alias("key"), "id")
-    buckets = contested(buckets).checkpoint()
+    buckets = contested(buckets).transform(saved)
     members = buckets.select("id").distinct()
-    sketches = leaders.select("id", "n", "sketch").join(members, "id", "left_semi").checkpoint()
+    sketches = leaders.select("id", "n", "sketch").join(members, "id", "left_semi").transform(saved)
 
     def close(pairs: DataFrame) -> DataFrame:
         a, b = (sketches.toDF(x, f"n{x}", f"s{x}") for x in "ab")
@@ -149,10 +148,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     def full_sets(ids: DataFrame) -> DataFrame:
         return slim.join(ids, "id", "left_semi").dropDuplicates(["id"]).select(
-            "id", shingle_hashes(F.col("text"), width).alias("set")).checkpoint()
+            "id", shingle_hashes(F.col("text"), width).alias("set")).transform(saved)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = close(pairs).checkpoint()
+        pairs = close(pairs).transform(saved)
         sets = full_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         both = F.size(F.array_intersect("x", "y"))
         return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import scratch_folder
 from strata.sources.tables import read_table
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -29,6 +30,17 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` written below the checkpoint folder and read again.
+
+    Unlike a checkpoint this gives the planner real sizes.  A checkpoint keeps the estimate
+    of the plan that made it, which multiplies with every join of a loop.
+    """
+    folder = scratch_folder(rows.sparkSession, "text")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spaced(text: Column) -> Column:
     """``text`` with every character between words written as a space; null as empty."""
     text = F.coalesce(text, F.lit(""))
