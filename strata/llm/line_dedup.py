@@ -1,6 +1,6 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a collection.
 
-A line is the set of its character shingles, one from the start of each word.  One hash function orders the shingles;
+A line is the set of its character shingles.  One hash function orders the shingles;
 the few least ones are the line's MinHash signature, and every two of them form a
 band.  Lines that share a band are candidates, and candidates are confirmed by the
 Jaccard similarity of their full sets.  Of each group of linked lines only the first
@@ -20,18 +20,22 @@ from pyspark.sql import functions as F
 from strata.llm.components import contested, similar_groups
 from strata.llm.words import bound, documents, saved
 
-SHINGLE = 12
+SHINGLE = 10
 #: Least characters of a line that may be removed; shorter ones repeat by chance.
-SHORTEST = 20
+SHORTEST = 2 * SHINGLE
 #: Any two of the four least shingles: misses a pair of similarity 0.8 about once in a hundred times.
 LEAST = 4
 PERCENT = 80
 
 
 def shingles(line: Column) -> Column:
-    """Hashes of the distinct runs of SHINGLE characters that start with a word (the last may be shorter)."""
-    runs = F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{SHINGLE}}}))\S+\s*"), F.lit(1))
-    return F.array_distinct(F.transform(runs, lambda x: F.xxhash64(x)))
+    """Hashes of all distinct runs of SHINGLE characters; a shorter line is one run."""
+    def runs(wide: Column) -> Column:
+        # Four bytes for each character, so that a run is cut out without counting from the line's start.
+        last = F.greatest(F.octet_length(wide) / 4 - SHINGLE, F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(wide, 4 * i + 1, 4 * SHINGLE)))
+
+    return F.array_distinct(bound(F.encode(line, "UTF-32"), runs))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:

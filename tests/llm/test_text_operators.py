@@ -103,6 +103,27 @@ def test_only_the_first_of_repeated_lines_stays(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_lines_are_compared_over_all_their_characters(spark):
+    words = prose(11, 12).split()
+    one = "".join(words)
+    rows = spark.createDataFrame([
+        # Unspaced lines: nearly the same, and the same but for a long tail.
+        (1, one, 0), (2, one[:-1] + "k", 0), (3, one[:20] + prose(12, 20).replace(" ", ""), 0),
+        # Long words that only begin alike.
+        (4, " ".join(f"{w:-<12}{prose(20 + i, 6)}".replace(" ", "") for i, w in enumerate(words)), 0),
+        (5, " ".join(f"{w:-<12}{prose(40 + i, 6)}".replace(" ", "") for i, w in enumerate(words)), 0)], SCHEMA)
+    got = {r["doc_id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(rows).collect()}
+    assert got == {1: 0, 2: 1, 3: 0, 4: 0, 5: 0}
+
+
+def test_shingles_are_all_runs_of_characters(spark):
+    lines = ["日本語のテキストには空白がありません。これは例です", "a\r𝒳 b" * 9, "x" * 40, "short"]
+    got = spark.createDataFrame([(t,) for t in lines], "t string").select(
+        F.size(line_dedup.shingles(F.col("t")))).collect()
+    n = line_dedup.SHINGLE
+    assert [r[0] for r in got] == [len({t[i:i + n] for i in range(max(1, len(t) - n + 1))}) for t in lines]
+
+
 def test_benchmark_passages_are_found(spark):
     item = prose(7, 25)
     rows = [(i, prose(100 + i, 300), 0) for i in range(40)]
