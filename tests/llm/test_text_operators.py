@@ -133,6 +133,15 @@ def test_benchmark_passages_are_found(spark):
     assert [(r["doc_id"], r["item_id"]) for r in got] == [(50, 1)]
 
 
+def test_benchmark_passages_of_any_length_are_found(spark):
+    lengths = [3, 6, 6, 6, 10, 14, 15, 60, 65, 100, 300, 400, 800, 800]
+    items = [(i, prose(200 + i, n)) for i, n in enumerate(lengths)]
+    rows = [(i, f"{prose(300 + i, 203 + i)} {t} {prose(400 + i, 200)}", 0) for i, t in items]
+    rows += [(100 + i, prose(500 + i, 300), 0) for i in range(40)]
+    got = decontamination.leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i, i) for i in range(len(items))]
+
+
 def test_language_model_knows_its_training_texts(docs, nothing):
     rows = language_model.scored(docs, docs.where("doc_id <> 4")).collect()
     got = {r["doc_id"]: r for r in rows}
