@@ -12,37 +12,45 @@ from strata.sources import feeds, tables, topics
 LOG_COLUMNS = ["feed", "round", "page", "url", "status", "fetched_at", "error"]
 
 
-def _fetch_once(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
-    """Fetching is not repeatable, so the pages are written once and read back."""
-    pages.write.mode("errorifexists").parquet(folder)
+def _pages(spark: SparkSession, root: str, folder: str, fetch: feeds.Fetch | None, **how) -> DataFrame:
+    """Pages of the feeds, from the recorded responses or, with ``fetch``, from the endpoints themselves.
+
+    Fetching is not repeatable, so the pages are written once and read back.
+    """
+    endpoints = tables.feed_endpoints(spark, root)
+    if fetch is None:
+        return feeds.recorded_feed_pages(endpoints, tables.feed_responses(spark, root), folder, how["only_enabled"])
+    feeds.fetch_feed_pages(endpoints, fetch, **how).write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 
-def feed_fetch_landing(spark: SparkSession, root: str, fetch: feeds.Fetch = feeds.http_fetch,
+def feed_fetch_landing(spark: SparkSession, root: str, fetch: feeds.Fetch | None = None,
                        timeout: float = 100.0) -> DataFrame:
-    """Fetch each enabled feed page by page and land the responses as JSON Lines per feed.
+    """Follow each enabled feed page by page and land the responses as JSON Lines per feed.
 
+    Pages come from the recorded responses of all polls, or from one request round with
+    ``fetch`` (such as ``feeds.http_fetch``) if it is given.
     Returns the fetch log: one row per request with its status or error and
     whether its body was landed.
     """
     C.prepare(spark)
     work = scratch_folder(spark, "feed-landing")
-    pages = _fetch_once(spark, feeds.fetch_feed_pages(tables.feed_endpoints(spark, root), fetch,
-                                                      timeout=timeout), f"{work}/pages")
+    pages = _pages(spark, root, f"{work}/pages", fetch, only_enabled=True, timeout=timeout)
     feeds.land_pages(pages, f"{work}/landing")
     landed = F.col("body").isNotNull() & (F.col("status") < 300)
     return pages.select(*LOG_COLUMNS, F.coalesce(landed, F.lit(False)).alias("landed"))
 
 
-def feed_producer_publish(spark: SparkSession, root: str, fetch: feeds.Fetch = feeds.http_fetch,
+def feed_producer_publish(spark: SparkSession, root: str, fetch: feeds.Fetch | None = None,
                           rounds: int = 3, timeout: float = 100.0) -> DataFrame:
-    """Poll every feed endpoint ``rounds`` times and publish each response, unkeyed,
-    as UTF-8 JSON to the raw topic.  Returns the poll log with a published flag."""
+    """Publish each response of every feed endpoint, unkeyed, as UTF-8 JSON to the raw topic.
+
+    Responses are the recorded ones of all polls, or those of ``rounds`` polls with ``fetch``
+    if it is given.  Returns the poll log with a published flag.
+    """
     C.prepare(spark)
     work = scratch_folder(spark, "feed-producer")
-    pages = _fetch_once(spark, feeds.fetch_feed_pages(tables.feed_endpoints(spark, root), fetch,
-                                                      only_enabled=False, timeout=timeout, rounds=rounds),
-                        f"{work}/pages")
+    pages = _pages(spark, root, f"{work}/pages", fetch, only_enabled=False, timeout=timeout, rounds=rounds)
     topics.write_by_topic(feeds.as_raw_messages(pages), f"{work}/topic")
     published = F.col("body").isNotNull() & (F.col("status") < 300)
     return pages.select(*LOG_COLUMNS, F.coalesce(published, F.lit(False)).alias("published"))

@@ -1,4 +1,4 @@
-"""Feed endpoints: fetching readings pages over HTTP on the executors.
+"""Feed endpoints: following their pages over HTTP on the executors, or in recorded responses.
 
 Each endpoint is one row of the feed register; ``mapInPandas`` spreads the
 endpoints over tasks, so feeds are fetched in parallel and no response passes
@@ -9,6 +9,9 @@ the job, so one unreachable feed does not stop the others.
 
 The fetch function is injectable: ``fetch(url, timeout) -> (status, headers,
 body)``.  The default uses ``urllib`` with the register's timeout.
+
+Recorded responses are followed with joins, one for each further page, so their
+number is not bounded by what one task can hold.
 """
 
 from __future__ import annotations
@@ -22,14 +25,16 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.schemas import RAW_TOPIC
 
 Fetch = Callable[[str, float], tuple[int, dict, str]]
 
-PAGE_SCHEMA = ("feed string, round int, page int, url string, status int, fetched_at timestamp, "
+PAGE_SCHEMA = ("feed string, round long, page int, url string, status int, fetched_at timestamp, "
                "body string, error string")
-_NEXT = re.compile(r'<([^>]*)>\s*;[^,]*rel="?next"?', re.IGNORECASE)
+_PARAMETER = r'\s*;\s*([^\s=;,]+)\s*(?:=\s*("[^"]*"|[^\s";,]*))?'
+_LINK = re.compile(rf"<([^>]*)>((?:{_PARAMETER})*)")
 
 
 def http_fetch(url: str, timeout: float) -> tuple[int, dict, str]:
@@ -43,9 +48,10 @@ def next_link(headers: dict) -> str | None:
     """Target of the ``rel="next"`` link of a response, if any."""
     for name, value in headers.items():
         if name.lower() == "link":
-            m = _NEXT.search(value)
-            if m:
-                return m.group(1)
+            for link in _LINK.finditer(value):
+                relations = [v for k, v in re.findall(_PARAMETER, link.group(2)) if k.lower() == "rel"]
+                if relations and "next" in relations[0].strip('"').lower().split():
+                    return link.group(1)
     return None
 
 
@@ -92,10 +98,47 @@ def fetch_feed_pages(endpoints: DataFrame, fetch: Fetch = http_fetch, only_enabl
     return feeds.mapInPandas(_pages(fetch, timeout, interval, rounds), PAGE_SCHEMA)
 
 
+@F.pandas_udf(StringType())
+def _next_pages(url: pd.Series, link: pd.Series) -> pd.Series:
+    return pd.Series([next_page(u, {"Link": v}) if v else None for u, v in zip(url, link)], dtype=object)
+
+
+def recorded_feed_pages(endpoints: DataFrame, responses: DataFrame, folder: str,
+                        only_enabled: bool = True) -> DataFrame:
+    """One row per page (or unanswered request) of every endpoint in every recorded poll.
+
+    ``responses`` has poll, url, requested, status, link and body.  Each round looks up the
+    pages that the last one linked to, until no link leads to a page the feed has not had in
+    that poll.  The pages are written below ``folder``, which must be new, and read back.
+    """
+    spark = responses.sparkSession
+    feeds = endpoints.where(F.col("enabled")) if only_enabled else endpoints
+    asked = responses.select(F.col("poll").alias("round")).distinct().crossJoin(F.broadcast(feeds.select("feed", "url")))
+    answers = responses.select(F.col("poll").alias("round"), "url", "status", F.col("requested").alias("fetched_at"),
+                               "body", "link")
+    page, seen = 0, None
+    while True:
+        got = asked.join(answers, ["round", "url"], "left").select(
+            "feed", "round", F.lit(page).alias("page"), "url", "status", "fetched_at", "body",
+            F.when(F.col("status").isNull(), "no response").alias("error"), "link")
+        got.write.parquet(f"{folder}/{page}")
+        new = spark.read.schema(f"{PAGE_SCHEMA}, link string").parquet(f"{folder}/{page}")
+        had = new.select("feed", "round", "url")
+        seen = had if seen is None else seen.union(had)
+        asked = new.where("link is not null").select("feed", "round", _next_pages("url", "link").alias("url")).where(
+            "url is not null").join(seen, ["feed", "round", "url"], "left_anti")
+        page += 1
+        if asked.isEmpty():
+            return spark.read.schema(PAGE_SCHEMA).parquet(*[f"{folder}/{i}" for i in range(page)])
+
+
 def land_pages(pages: DataFrame, folder: str) -> None:
-    """Write each successful response as one JSON line, in one folder per feed."""
+    """Write each successful response as one JSON line, in one folder per feed.
+
+    Line breaks within a response stand between JSON tokens and become spaces.
+    """
     ok = pages.where(F.col("body").isNotNull() & (F.col("status") < 300))
-    ok.select("feed", "body").write.mode("append").partitionBy("feed").text(folder)
+    ok.select("feed", F.regexp_replace("body", r"[\r\n]+", " ").alias("body")).write.mode("append").partitionBy("feed").text(folder)
 
 
 def as_raw_messages(pages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 MONITORING_LOG = "monitoring_log"
 LANDED_FILES = "landed_files"
 FEED_ENDPOINTS = "feed_endpoints"
+FEED_RESPONSES = "feed_responses"
 RECORD_HISTORY = "record_history"
 INSTRUMENT_MESSAGES = "instrument_messages"
 TRIGGER_LIMITS = "trigger_limits"
@@ -47,6 +48,10 @@ def feed_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FEED_ENDPOINTS)
 
 
+def feed_responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, FEED_RESPONSES)
+
+
 def instrument_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, INSTRUMENT_MESSAGES)
 

@@ -53,3 +53,38 @@ def test_next_links_may_be_relative():
     for link in ("?page=2", "/wells?page=2", "https://feeds.example/wells?page=2"):
         assert next_page(page, {"Link": f'<{link}>; rel="next"'}) == "https://feeds.example/wells?page=2"
     assert next_page(page, {}) is None
+
+
+def test_next_links_among_other_relations():
+    from strata.sources.feeds import next_link
+    for header in ('<a>; rel="prev", <b>; title="older, by page"; rel="next"', '<a>; rel="last", <b>; rel=next',
+                   '<b>;REL="Next"', '<a>; title="; rel=next"; rel="prev", <b>; rel="last next"'):
+        assert next_link({"Link": header}) == "b"
+    assert next_link({"Link": '<a>; title="next"; rel="prev"'}) is None
+
+
+def test_recorded_pages_are_followed_in_every_poll(spark, sf001, tmp_path):
+    from strata.plans.feeds import feed_fetch_landing, feed_producer_publish
+    from strata.sources import tables
+    answers = {(r.poll, r.url): r for r in tables.feed_responses(spark, sf001).collect()}
+    endpoints = tables.feed_endpoints(spark, sf001).collect()
+
+    def followed(only_enabled):
+        for poll in {p for p, _ in answers}:
+            for e in endpoints:
+                url, seen = e.url if e.enabled or not only_enabled else None, set()
+                while url and url not in seen:
+                    seen.add(url)
+                    r = answers.get((poll, url))
+                    yield e.feed, poll, len(seen) - 1, url, r is not None and r.status < 300
+                    url = feeds.next_page(url, {"Link": r.link}) if r and r.link else None
+
+    for job, only_enabled in ((feed_fetch_landing, True), (feed_producer_publish, False)):
+        got = [(r[0], r[1], r[2], r[3], r[-1]) for r in job(spark, sf001).collect()]
+        assert sorted(got) == sorted(followed(only_enabled))
+        assert sum(r[-1] for r in got) > 200
+
+    pages = feeds.recorded_feed_pages(tables.feed_endpoints(spark, sf001), tables.feed_responses(spark, sf001),
+                                      str(tmp_path / "pages"))
+    feeds.land_pages(pages, str(tmp_path / "landing"))
+    assert spark.read.text(str(tmp_path / "landing")).count() == pages.where("status < 300").count()
