@@ -13,37 +13,51 @@ before they are shuffled, so a text with very many copies is no more work than o
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from strata.llm import words as W
 from strata.sources.tables import read_table
 
 FIELD_BYTES = 8
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = b"#$%&*|"
+#: Bytes of a character after its first one.
+LATER_BYTES = bytes(range(128, 192))
 SUMS = "part string, every binary, good binary, toxic binary"
+JUDGED = StructType([StructField("mask", IntegerType()), StructField("digest", BinaryType())])
 REPORT = ("part string, filter_order string, step int, kept long, removed long, redundant long, "
           "unique_fails long, good_lost long, toxic_lost long, shapley long")
 
 
-def text_failures(text: Column) -> Column:
-    """Bits of the filters A to D (1, 2, 4, 8) that a text fails; null counts as empty.
+def text_failures(text: bytes) -> int:
+    """Bits of the filters A to D (1, 2, 4, 8) that a text in UTF-8 fails.
 
     A: under 100 words.  B: distinct words under 80 % of the words.  C: over 10 % of the
     characters are A to Z.  D: holds one of ``#$%&*|``.
     """
-    text = F.coalesce(text, F.lit(""))
-    sizes = W.bound(W.words_of(text), lambda w: F.struct(
-        F.size(w).cast("long").alias("n"), F.size(F.array_distinct(w)).cast("long").alias("distinct")))
-    upper = F.char_length(text) - F.char_length(F.translate(text, UPPER, ""))
-    few = W.bound(sizes, lambda s: (s["n"] < 100).cast("int") + (100 * s["distinct"] < 80 * s["n"]).cast("int") * 2)
-    return (few + (100 * upper.cast("long") > 10 * F.char_length(text)).cast("int") * 4
-            + text.rlike(r"[#$%&*|]").cast("int") * 8)
+    words = text.split()
+    upper, characters = len(text) - len(text.translate(None, UPPER)), len(text.translate(None, LATER_BYTES))
+    return ((len(words) < 100) + 2 * (100 * len(set(words)) < 80 * len(words))
+            + 4 * (100 * upper > 10 * characters) + 8 * (len(text.translate(None, SYMBOLS)) < len(text)))
+
+
+@F.arrow_udf(JUDGED)
+def judged(texts: pa.Array) -> pa.Array:
+    """The filters that each text fails on its own, and its SHA-256 digest; null counts as empty."""
+    masks, digests = [], []
+    for _, part in W.slices(texts, 1 << 22):
+        for text in W.raw_texts(part):
+            masks.append(text_failures(text))
+            digests.append(hashlib.sha256(text).digest())
+    return pa.StructArray.from_arrays([pa.array(masks, pa.int32()), pa.array(digests, pa.binary())], ["mask", "digest"])
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -56,10 +70,9 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"),
                                          F.max(F.col("toxic") == 1).alias("toxic"))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(
-        "doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"), text_failures(text).alias("mask"),
-        F.when(F.col("doc_id").isNotNull(), F.unhex(F.sha2(text.cast("binary"), 256))).alias("digest"))
+    rows = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"),
+                       judged("text").alias("own")).select(
+        "doc_id", "part", "own.mask", F.when(F.col("doc_id").isNotNull(), F.col("own.digest")).alias("digest"))
     kind = ["digest", "part", "mask", "good", "toxic"]
     rows = rows.join(known, "doc_id", "left").select(
         "doc_id", "digest", "part", "mask", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")])
