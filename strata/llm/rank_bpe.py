@@ -33,23 +33,26 @@ MOST_KEPT = 300_000
 #: Most rows that one recursive query may make.
 MOST_ROWS = 1 << 22
 
+#: A row's ``place`` holds its word in the upper 32 bits and the position in it in the lower.
 MERGE = """
-WITH RECURSIVE step(word, pos, id, n) AS (
-  SELECT word, pos, id, 0 FROM symbols
+WITH RECURSIVE step(place, id, n) AS (
+  SELECT place, id, 0 FROM symbols
   UNION ALL (
     WITH pairs AS (
-      SELECT s.*, m.made
-      FROM (SELECT *, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-            FROM step WINDOW w AS (PARTITION BY word ORDER BY pos)) s
-      LEFT JOIN merges m ON m.first_id = s.id AND m.second_id = s.next_id),
+      SELECT s.place, s.id, s.n, s.next_place, (m.made << 32) | (s.place & 4294967295) AS rank
+      FROM (SELECT *, lead(id) OVER w AS next_id, lead(place) OVER w AS next_place
+            FROM step WINDOW w AS (ORDER BY place)) s
+      LEFT JOIN merges m
+      ON m.pair = CASE WHEN s.next_place >> 32 = s.place >> 32 THEN (s.id << 32) | s.next_id END),
     lowest AS (
-      SELECT word, min(struct_pack(made := made, pos := pos, gone := next_pos)) AS pair
-      FROM pairs WHERE made IS NOT NULL GROUP BY word)
-    SELECT p.word, p.pos, CASE WHEN p.pos = pair.pos THEN pair.made ELSE p.id END, p.n + 1
-    FROM pairs p JOIN lowest USING (word) WHERE p.pos <> pair.gone)),
-tokens AS (SELECT word, pos, id FROM step QUALIFY n = max(n) OVER (PARTITION BY word))
-SELECT word, list(id ORDER BY pos) AS ids, unhex(string_agg(hex, '' ORDER BY pos)) AS decoded
-FROM tokens JOIN vocabulary USING (id) GROUP BY word ORDER BY word
+      SELECT place >> 32 AS word, min(rank) AS rank, arg_min(next_place, rank) AS gone
+      FROM pairs WHERE rank IS NOT NULL GROUP BY word)
+    SELECT p.place, CASE WHEN p.rank = l.rank THEN l.rank >> 32 ELSE p.id END, p.n + 1
+    FROM pairs p JOIN lowest l ON l.word = p.place >> 32 WHERE p.place <> l.gone)),
+ends AS (SELECT place >> 32 AS word, max(n) AS n FROM step GROUP BY word)
+SELECT word, list(id ORDER BY place) AS ids, unhex(string_agg(hex, '' ORDER BY place)) AS decoded
+FROM step s JOIN ends e ON e.word = s.place >> 32 AND e.n = s.n JOIN vocabulary USING (id)
+GROUP BY word ORDER BY word
 """
 DECODE = """
 SELECT text, unhex(string_agg(hex, '' ORDER BY pos)) AS decoded
@@ -107,11 +110,11 @@ class Merger:
     def __init__(self, table: dict) -> None:
         self.ranks, self.alone = table["ranks"], table["alone"]
         self.names = {i: t for t, i in self.ranks.items()}
-        self.first = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.first = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "512MB", "temp_directory": ""})
-        merges = pa.array(table["merges"], pa.list_(pa.int32(), 3)).flatten().to_numpy().reshape(-1, 3)
-        self._load("merges", dict(zip(("first_id", "second_id", "made"), merges.T.copy(), strict=True)))
-        self._load("vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()),
+        first, second, made = np.array(table["merges"], np.int64).reshape(-1, 3).T
+        self._load("merges", {"pair": first << 32 | second, "made": made.copy()})
+        self._load("vocabulary", {"id": pa.array(self.ranks.values(), pa.int64()),
                                   "hex": pa.array([t.hex() for t in self.ranks])})
 
     def _load(self, name: str, columns: dict) -> None:
@@ -122,10 +125,9 @@ class Merger:
     def _merged(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Identifiers and decoded bytes of each word, by one recursive query."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self._load("symbols", {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-            "pos": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
-            "id": self.first[np.frombuffer(b"".join(words), np.uint8)]})
+        starts = np.repeat((np.arange(len(words)) << 32) - np.cumsum(sizes) + sizes, sizes)
+        self._load("symbols", {"place": starts + np.arange(len(starts)),
+                               "id": self.first[np.frombuffer(b"".join(words), np.uint8)]})
         found = self.db.sql(MERGE).to_arrow_table().combine_chunks()
         ids, decoded = found["ids"].combine_chunks(), found["decoded"].to_pylist()
         data, at = ids.flatten().to_numpy().astype("<u4").tobytes(), (ids.offsets.to_numpy() * 4).tolist()
@@ -212,9 +214,10 @@ def encoded(text: Column, ranks: bytes, digests: bool = False) -> Column:
                 found = merger.encode(w.encode() for w in new)
                 kept.update((w.decode(), pair) for w, pair in found.items())
                 for own in cut:
-                    ids, decoded = map(b"".join, zip(*map(kept.__getitem__, own), strict=True)) if own else (b"", b"")
-                    sizes.append(len(ids) // 4)
-                    for column, value in zip(columns, (ids, decoded), strict=True):
+                    pairs = [kept[w] for w in own]
+                    sizes.append(sum([len(p[0]) for p in pairs]) // 4)
+                    for i, column in enumerate(columns):
+                        value = b"".join([p[i] for p in pairs])
                         column.append(hashlib.sha256(value).hexdigest() if digests else value)
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *[pa.array(c, kind) for c in columns]],
                                              ["n_tokens", "ids", "decoded"])
