@@ -195,9 +195,9 @@ def limit_breaches(readings: DataFrame, limits: DataFrame) -> DataFrame:
         F.col("side").isNotNull())
 
 
-def breach_episodes(timed: DataFrame, limits: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Maximal runs of consecutive breaching readings per pair and limit."""
-    keys = PAIR + ["limit_id"]
+def _numbered_breaches(timed: DataFrame, limits: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Readings under each applicable limit, with ``_breach``, ``_excess`` and ``_episode``: the
+    number of breaching runs of the pair and limit that have begun so far."""
     rows = applicable_limits(timed, limits).withColumn("_breach", breach_side().isNotNull())
     excess = F.greatest(F.col("lower_limit") - F.col("reading"), F.col("reading") - F.col("upper_limit"))
     rows = rows.withColumn("_excess", excess)
@@ -205,14 +205,69 @@ def breach_episodes(timed: DataFrame, limits: DataFrame, bucket_seconds: int = 3
 
     def starts(cur, prev):
         return cur["_breach"] & (prev.isNull() | ~prev["_breach"])
-    numbered = run_numbers(rows, keys, ["t", "reading"], ["_breach"], starts, bucket, "_episode")
-    return numbered.where(F.col("_breach")).groupBy(*keys, "_episode").agg(
+    return run_numbers(rows, PAIR + ["limit_id"], ["t", "reading"], ["_breach"], starts, bucket, "_episode")
+
+
+def breach_episodes(timed: DataFrame, limits: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Maximal runs of consecutive breaching readings per pair and limit."""
+    keys = PAIR + ["limit_id"]
+    return _numbered_breaches(timed, limits, bucket_seconds).where(F.col("_breach")).groupBy(*keys, "_episode").agg(
         F.first("level").alias("level"),
         F.min("t").alias("start_t"), F.max("t").alias("end_t"),
         F.count(F.lit(1)).alias("readings"), F.max("_excess").alias("peak_excess"),
     ).select(*keys, "level", "start_t", "end_t", "readings", "peak_excess")
 
 
+def alert_state(timed: DataFrame, limits: DataFrame, now: Column, bucket_seconds: int = 3600) -> DataFrame:
+    """The last breach episode of each pair and limit: still active, or cleared and since when.
+
+    The readings that follow an episode share its number up to the next one, so the earliest of
+    them is the one that cleared it.  ``now`` is the time up to which an active state has lasted.
+    """
+    keys = PAIR + ["limit_id"]
+    breach = F.col("_breach")
+    episodes = _numbered_breaches(timed, limits, bucket_seconds).where(F.col("_episode") > 0).groupBy(
+        *keys, "_episode").agg(
+        F.first("level").alias("level"), F.min(F.when(breach, F.col("t"))).alias("entered"),
+        F.min(F.when(~breach, F.col("t"))).alias("cleared"), F.max(F.when(breach, F.col("_excess"))).alias("peak_excess"))
+    last = episodes.groupBy(*keys).agg(
+        F.max_by(F.struct("level", "entered", "cleared", "peak_excess"), "_episode").alias("s"),
+        F.max("_episode").alias("episodes"))
+    since = F.coalesce("s.cleared", "s.entered")
+    return last.select(
+        *keys, "s.level", F.when(F.col("s.cleared").isNull(), F.lit("active")).otherwise(F.lit("cleared")).alias("state"),
+        "s.entered", "s.cleared", (seconds_between(now, since) / F.lit(3600.0)).alias("hours_in_state"), "episodes",
+        "s.peak_excess")
+
+
+# Levels of limits that reports rank, the least serious first.
+LEVELS = ("review", "alert", "alarm")
+
+
+def weekly_report(timed: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each pair's weeks (from Monday): range, closing reading, changes and worst level breached.
+
+    Readings shrink to one summary per pair and week before anything is compared.  A week breaches
+    a limit exactly when its least or greatest reading does, so limits meet summaries only.
+    """
+    week = F.to_date(F.date_trunc("week", "t")).alias("week")
+    weeks = finite_readings(timed).groupBy(*PAIR, week).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"),
+        F.max(F.struct("t", "reading")).alias("_last"), F.min(F.struct("t", "reading")).alias("_first"))
+    series = Window.partitionBy(*PAIR)
+    closing = F.col("_last.reading")
+    weeks = weeks.select(
+        *PAIR, "week", "readings", "min_reading", "max_reading", closing.alias("closing_reading"),
+        (closing - F.lag(closing).over(series.orderBy("week"))).alias("change_week"),
+        (closing - F.min("_first").over(series)["reading"]).alias("change_total"))
+    rank = F.array_position(F.array(*map(F.lit, LEVELS)), F.col("level"))
+    worst = applicable_limits(weeks, limits).where(
+        (F.col("min_reading") < F.col("lower_limit")) | (F.col("max_reading") > F.col("upper_limit"))).groupBy(
+        *PAIR, "week").agg(F.max(rank).alias("_rank"))
+    level = F.get(F.array(*map(F.lit, LEVELS)), (F.col("_rank") - 1).cast("int"))
+    return weeks.join(worst, [*PAIR, "week"], "left").withColumn("worst_level", F.when(F.col("_rank") > 0, level)).drop("_rank")
+
+
 def time_to_limit(trend: DataFrame, latest: DataFrame, limits: DataFrame) -> DataFrame:
     """When each fitted trend reaches an applicable alarm limit, if ahead of the last reading."""
     alarms = limits.where(F.col("level") == "alarm")

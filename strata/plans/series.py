@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import analytics as A
+from strata.operators import readings as R
 from strata.operators import series as S
 from strata.operators import spatial as P
+from strata.operators import surroundings as N
 from strata.plans import common as C
 from strata.sources import tables
 
@@ -76,6 +79,44 @@ def neighbor_boreholes(spark: SparkSession, root: str, radius: int = 100) -> Dat
     return P.pairs_within(register, radius)
 
 
+def _register_and_readings(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The borehole register and the distinct readings with their time, from one pass over the log."""
+    clean = C.clean_table(spark, root, job)
+    readings = R.timed_readings(R.distinct_readings(clean))
+    return C.materialize(spark, A.borehole_register(clean), "register"), C.materialize(spark, readings, job)
+
+
+def settlement_groundwater_asof(spark: SparkSession, root: str, radius: int = 100, hours: int = 24) -> DataFrame:
+    """Settlement readings beside the groundwater level of their time and place."""
+    register, readings = _register_and_readings(spark, root, "groundwater")
+    return N.latest_beside(readings, P.pairs_within(register, radius), hours=hours)
+
+
+def corroborated_alarms(spark: SparkSession, root: str, radius: int = 100, hours: int = 1) -> DataFrame:
+    """Breach episodes, and whether neighbouring boreholes breached the same level around then."""
+    register, readings = _register_and_readings(spark, root, "corroborated")
+    episodes = C.materialize(spark, S.breach_episodes(readings, tables.trigger_limits(spark, root)), "episodes")
+    return N.corroborated(episodes, P.pairs_within(register, radius), register, hours)
+
+
+def neighbor_series_correlation(spark: SparkSession, root: str, radius: int = 100, min_days: int = 10) -> DataFrame:
+    """How closely the daily values of neighbouring boreholes move together."""
+    register, readings = _register_and_readings(spark, root, "correlation")
+    return N.series_correlation(readings, P.pairs_within(register, radius), min_days)
+
+
+def borehole_alert_state(spark: SparkSession, root: str) -> DataFrame:
+    """Alarm board: the current state of every borehole and limit that was ever breached."""
+    readings = C.timed_distinct_table(spark, root, "alert-state")
+    now = tables.monitoring_log(spark, root).agg(F.max("timestamp")).scalar()
+    return S.alert_state(readings, tables.trigger_limits(spark, root), now)
+
+
+def weekly_monitoring_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly closing readings, changes and worst limits breached."""
+    return S.weekly_report(C.timed_distinct(spark, root), tables.trigger_limits(spark, root))
+
+
 def borehole_site_components(spark: SparkSession, root: str, radius: int = 250) -> DataFrame:
     """Sites: connected groups of boreholes chained within 250 m."""
     register = C.materialize(spark, A.borehole_register(C.clean_table(spark, root, "sites")), "register")

@@ -11,6 +11,7 @@ import bisect
 import collections
 import json
 import math
+import statistics
 from datetime import datetime, timedelta, timezone
 from functools import cached_property
 
@@ -532,6 +533,91 @@ class Expected:
                 out.append((*key, *cur))
         return [(r[0], r[1], r[2], r[4], r[3], *r[5:]) for r in out], 4
 
+    # Neighbours and boards -----------------------------------------------------
+
+    @cached_property
+    def near(self):
+        near = collections.defaultdict(dict)
+        for a, b, d in self.neighbor_boreholes()[0]:
+            near[a][b] = d
+        return near
+
+    def settlement_groundwater_asof(self):
+        water, out = collections.defaultdict(list), []
+        for k, t in self.timed_d:
+            if k[1] == "water_standpipe":
+                water[k[0]].append((t, k[5]))
+        for bh, t, reading in {(k[0], t, k[5]) for k, t in self.timed_d if k[1] == "settlement_marker"}:
+            found = [(-u.timestamp(), d, b, -r, u) for b, d in {**self.near[bh], bh: 0.0}.items()
+                     for u, r in water[b] if u <= t <= u + timedelta(hours=24)]
+            best = min(found, default=None)
+            out.append((bh, t, reading, *((best[2], best[4], -best[3], best[1]) if best else (None,) * 4)))
+        return out, 3
+
+    def corroborated_alarms(self):
+        carries = {r[0]: r[4] for r in self.borehole_locations()[0]}
+        episodes = self.breach_episodes()[0]
+        spans = collections.defaultdict(list)
+        for bh, inst, _, start, level, end, *_ in episodes:
+            spans[bh, inst, level].append((start, end))
+        out, hour = [], timedelta(hours=1)
+        for bh, inst, limit, start, level, end, *_ in episodes:
+            near = [b for b in self.near[bh] if inst in carries[b]]
+            n = sum(any(s <= end + hour and e >= start - hour for s, e in spans[b, inst, level]) for b in near)
+            out.append((bh, inst, limit, start, level, end, len(near), n, n > 0))
+        return out, 4
+
+    def neighbor_series_correlation(self):
+        daily = collections.defaultdict(lambda: collections.defaultdict(list))
+        for k, t in self.timed_d:
+            if math.isfinite(k[5]):
+                daily[_pair(k)][t.date()].append(k[5])
+        means = {p: {d: sum(v) / len(v) for d, v in days.items()} for p, days in daily.items()}
+        out = []
+        for (a, inst), mine in means.items():
+            for b, dist in self.near[a].items():
+                other = means.get((b, inst), {})
+                days = sorted(mine.keys() & other.keys())
+                if a < b and len(days) >= 10:
+                    x, y = [mine[d] for d in days], [other[d] for d in days]
+                    flat = min(max(x) - min(x), max(y) - min(y)) <= 1e-9
+                    out.append((a, b, inst, dist, len(days), None if flat else statistics.correlation(x, y)))
+        return out, 3
+
+    def borehole_alert_state(self):
+        now, series, groups = max(r["timestamp"] for r in self.log), collections.defaultdict(list), {}
+        for k, t in self.timed_d:
+            series[_pair(k)].append((t, k[5]))
+        for r in self.breach_episodes()[0]:
+            groups.setdefault(r[:3], []).append(r)
+        out = []
+        for (bh, inst, limit), episodes in groups.items():
+            lim = next(x for x in self.limits if x["limit_id"] == limit)
+            rows = sorted(series[bh, inst])
+            last = max(i for i, (_, r) in enumerate(rows) if _side(lim, r))
+            cleared = rows[last + 1][0] if last + 1 < len(rows) else None
+            e = max(episodes, key=lambda r: (r[3], r[5]))
+            out.append((bh, inst, limit, lim["level"], "cleared" if cleared else "active", e[3], cleared,
+                        (now - (cleared or e[3])).total_seconds() / 3600, len(episodes), e[7]))
+        return out, 3
+
+    def weekly_monitoring_report(self):
+        weeks, series = collections.defaultdict(list), collections.defaultdict(list)
+        for k, t in self.timed_d:
+            if math.isfinite(k[5]):
+                weeks[k[0], k[1], t.date() - timedelta(days=t.weekday())].append((t, k[5]))
+                series[_pair(k)].append((t, k[5]))
+        out, before = [], {}
+        for (bh, inst, week), rows in sorted(weeks.items()):
+            values, closing = [r for _, r in rows], max(rows)[1]
+            levels = [x["level"] for x in self.limits if _applies(x, (bh, inst)) and any(_side(x, v) for v in values)]
+            worst = next((x for x in ("alarm", "alert", "review") if x in levels), None)
+            earlier = before.get((bh, inst))
+            out.append((bh, inst, week, len(rows), min(values), max(values), closing,
+                        None if earlier is None else closing - earlier, closing - min(series[bh, inst])[1], worst))
+            before[bh, inst] = closing
+        return out, 3
+
     # Folds ---------------------------------------------------------------------
 
     def borehole_fold(self):

@@ -71,6 +71,11 @@ JOBS = {
     "breach_episodes": (PS.breach_episodes, lambda r: (r[0], r[1], r[2], r[4], r[3], *r[5:])),
     "neighbor_boreholes": (PS.neighbor_boreholes, _same),
     "borehole_site_components": (PS.borehole_site_components, _same),
+    "settlement_groundwater_asof": (PS.settlement_groundwater_asof, _same),
+    "corroborated_alarms": (PS.corroborated_alarms, lambda r: (*r[:3], r[4], r[3], *r[5:])),
+    "neighbor_series_correlation": (PS.neighbor_series_correlation, _same),
+    "borehole_alert_state": (PS.borehole_alert_state, _same),
+    "weekly_monitoring_report": (PS.weekly_monitoring_report, _same),
     "borehole_fold": (PM.borehole_fold, _same),
     "borehole_instrument_fold": (PM.borehole_instrument_fold, _same),
     "micro_batch_changelog": (PM.micro_batch_changelog, _same),
