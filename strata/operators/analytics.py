@@ -74,6 +74,14 @@ def close_interval_mean(timed: DataFrame, width_seconds: int = 10) -> DataFrame:
                       "readings", "surfaceLevel", "northing", "easting", "reading", "ts_first", "ts_last")
 
 
+def merge_interval_means(means: DataFrame) -> DataFrame:
+    """Rows of ``close_interval_mean`` from several inputs, put together by pair and window."""
+    n = F.sum("readings")
+    merged = [(F.sum(F.col(c) * F.col("readings")) / n).alias(c) for c in ("surfaceLevel", "northing", "easting", "reading")]
+    return means.groupBy(*PAIR, "window_start", "window_end").agg(
+        n.alias("readings"), *merged, F.min("ts_first").alias("ts_first"), F.max("ts_last").alias("ts_last"))
+
+
 def sliding_mean(timed: DataFrame, width: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Moving mean, min and max per pair over sliding windows."""
     agg = timed.groupBy(*PAIR, F.window("t", width, slide).alias("w")).agg(

@@ -184,13 +184,14 @@ def with_month(history: DataFrame) -> DataFrame:
     return history.withColumn("month", F.trunc(F.to_date(parse_reading_time(F.col("ts"))), "month"))
 
 
-def assign_ids(batch: DataFrame, start: Column, order: Sequence[str], buckets: int = 64) -> DataFrame:
+def assign_ids(batch: DataFrame, start: Column, order: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Give rows ids ``start + 1 .. start + n`` deterministically.
 
     Rows are numbered within hash buckets of ``order`` and offset by the sizes
     of lower buckets, so no single task sees every row and a retried batch gets
-    the same ids.
+    the same ids.  There are four buckets for each shuffle partition unless ``buckets`` is given.
     """
+    buckets = buckets or 4 * int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).cast("long")
     numbered = row_numbers(batch, [], list(order), bucket, out="_seq")
     return numbered.withColumn("id", (start + F.col("_seq")).cast("long")).drop("_seq")
@@ -216,6 +217,13 @@ def index_rows(df: DataFrame, start: int) -> DataFrame:
     return staged.withColumn("id", (base + F.col("_pos") + F.lit(1)).cast("long")).drop("_pid", "_pos")
 
 
+def as_records(readings: DataFrame) -> DataFrame:
+    """Readings under the history table's column names, without ids."""
+    return readings.select(
+        F.col("boreholeNumber").alias("boreholenumber"), "instrument",
+        F.col("surfaceLevel").alias("surfacelevel"), "northing", "easting", "reading", "ts")
+
+
 def conform_records(readings: DataFrame) -> DataFrame:
     """Shape readings as history rows (lower-case names) and refuse over-long text.
 
@@ -223,9 +231,7 @@ def conform_records(readings: DataFrame) -> DataFrame:
     column and the value, which fails the whole job.  The check sits in a
     filter, which Catalyst cannot prune away like an unused column.
     """
-    out = readings.select(
-        F.col("boreholeNumber").alias("boreholenumber"), "instrument",
-        F.col("surfaceLevel").alias("surfacelevel"), "northing", "easting", "reading", "ts")
+    out = as_records(readings)
     checks = [
         F.when(F.char_length(col) > limit, F.raise_error(
             F.concat(F.lit(f"value too long for {col} (limit {limit} characters): "), F.col(col))))

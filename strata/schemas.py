@@ -93,6 +93,3 @@ TOPIC_SCHEMA = StructType([
     StructField("timestamp", TimestampType()),
     StructField("timestampType", IntegerType()),
 ])
-
-# Position of a message in the log and of an item in its message.
-ARRIVAL_ORDER = ["timestamp", "partition", "offset", "item_pos"]

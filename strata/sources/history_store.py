@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def write_json_lines(export: DataFrame, folder: str) -> None:
@@ -33,22 +32,18 @@ def replace_table(rows: DataFrame, folder: str) -> None:
     rows.write.mode("errorifexists").parquet(folder)
 
 
-def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str], files_per_partition: int = 8) -> None:
-    """Write rows partitioned by ``by`` so scans can skip partitions.
+def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write rows partitioned by ``by`` so scans can skip partitions."""
+    balanced(rows, by).write.mode(mode).partitionBy(*by).parquet(folder)
 
-    Rows are clustered on the partition columns plus a hash salt, so each
-    partition folder gets at most ``files_per_partition`` files and a large
-    partition (a busy instrument's month) is written by that many tasks.
-    """
-    salted = salt_for_write(rows, by, files_per_partition)
-    salted.write.mode("errorifexists").partitionBy(*by).parquet(folder)
 
+def balanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cluster rows on ``by`` before a partitioned write, into tasks of about equal size.
 
-def salt_for_write(rows: DataFrame, by: Sequence[str], files_per_partition: int) -> DataFrame:
-    """Cluster rows on ``by`` and a hash of the whole row, dropped again after the shuffle."""
-    from pyspark.sql import functions as F
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_partition))
-    return rows.withColumn("_salt", salt).repartition(*by, "_salt").drop("_salt")
+    Adaptive execution splits a large partition (a busy instrument's month) over as many tasks as
+    its size asks for and puts small ones together, so files are neither few and huge nor tiny.
+    """
+    return rows.hint("rebalance", *by)
 
 
 def batch_folder(table: str, writer: str, batch_id: int) -> str:
@@ -70,6 +65,3 @@ def append_batch(rows: DataFrame, table: str, batch_id: int, writer: str) -> str
     folder = batch_folder(table, writer, batch_id)
     rows.write.mode("overwrite").parquet(folder)
     return folder
-
-
-EXPORT_SCHEMA = StructType([StructField("id", LongType()), StructField("json", StringType())])

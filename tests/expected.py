@@ -705,6 +705,20 @@ class Expected:
                         f"{prefix}-logs-{day.strftime('%Y.%m.%d')}"))
         return out, 3
 
+    def realtime_dashboard_stream(self):
+        sent = {(r["topic"], r["partition"], r["offset"]): r["timestamp"] for r in self.table("instrument_messages")}
+        groups = collections.defaultdict(list)
+        for e in self.realtime_index_job()[0]:
+            if e[3] is not None and e[8] is not None:
+                breach = any(_applies(x, (e[3], e[4])) and _side(x, e[8]) for x in self.limits)
+                groups[e[13], e[3]].append((sent[e[:3]], e[1], e[2], e[8], breach))
+        return [(*k, len(v), min(x[3] for x in v), max(x[3] for x in v), max(v)[3], sum(x[4] for x in v))
+                for k, v in groups.items()], 2
+
+    def log_replay_job(self):
+        rows = self.borehole_fold()[0]
+        return [(run, *r) for run in (1, 2) for r in rows], 2
+
     def daily_index_counts(self):
         c = collections.defaultdict(lambda: [0, 0, set()])
         for e in self.realtime_index_job()[0]:

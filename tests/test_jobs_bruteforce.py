@@ -88,6 +88,8 @@ JOBS = {
     "landing_inventory": (PM.landing_inventory, _same),
     "landing_batch_job": (PM.landing_batch_job, _same),
     "reading_stream_job": (PT.reading_stream_job, _drop_id),
+    "log_replay_job": (PT.log_replay_job, lambda r: (r[0], *r[2:])),
+    "realtime_dashboard_stream": (PT.realtime_dashboard_stream, _same),
     "limit_breach_alert_stream": (PT.limit_breach_alert_stream, _same),
 }
 
@@ -117,6 +119,12 @@ def test_history_append_ids_follow_the_table(spark, sf001):
     assert ids == list(range(top + 1, top + 1 + len(ids)))
 
 
+def test_replayed_ids_lie_above_the_first_run(spark, sf001):
+    rows = PT.log_replay_job(spark, sf001).select("run", "id").collect()
+    first, second = ({i for r, i in rows if r == run} for run in (1, 2))
+    assert len(first) + len(second) == len(rows) and max(first) < min(second)
+
+
 def test_history_json_export_round_trips(spark, sf001):
     import math
 
