@@ -23,14 +23,20 @@ from datetime import datetime, timezone
 from urllib.parse import urljoin
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from strata.operators.readings import clean_items, flatten_items, parse_messages
+from strata.operators.series import bounded_broadcast
 from strata.schemas import RAW_TOPIC
+from strata.sources.history_store import balanced
 
 Fetch = Callable[[str, float], tuple[int, dict, str]]
 
+# Most feeds broadcast to the polls; a larger register is joined without.
+MAX_BROADCAST_FEEDS = 100_000
+
 PAGE_SCHEMA = ("feed string, round long, page int, url string, status int, fetched_at timestamp, "
                "body string, error string")
 _PARAMETER = r'\s*;\s*([^\s=;,]+)\s*(?:=\s*("[^"]*"|[^\s";,]*))?'
@@ -109,40 +115,94 @@ def recorded_feed_pages(endpoints: DataFrame, responses: DataFrame, folder: str,
 
     ``responses`` has poll, url, requested, status, link and body.  Each round looks up the
     pages that the last one linked to, until no link leads to a page the feed has not had in
-    that poll.  The pages are written below ``folder``, which must be new, and read back.
+    that poll.  Only addresses and links take part in this; the bodies join once at the end.
+    The pages are written below ``folder``, which must be new, and read back.
     """
     spark = responses.sparkSession
     feeds = endpoints.where(F.col("enabled")) if only_enabled else endpoints
-    asked = responses.select(F.col("poll").alias("round")).distinct().crossJoin(F.broadcast(feeds.select("feed", "url")))
-    answers = responses.select(F.col("poll").alias("round"), "url", "status", F.col("requested").alias("fetched_at"),
-                               "body", "link")
+    register = bounded_broadcast(feeds.select("feed", "url"), MAX_BROADCAST_FEEDS)
+    asked = responses.select(F.col("poll").alias("round")).distinct().crossJoin(register)
+    links = responses.select(F.col("poll").alias("round"), "url", "link")
     page, seen = 0, None
     while True:
-        got = asked.join(answers, ["round", "url"], "left").select(
-            "feed", "round", F.lit(page).alias("page"), "url", "status", "fetched_at", "body",
-            F.when(F.col("status").isNull(), "no response").alias("error"), "link")
-        got.write.parquet(f"{folder}/{page}")
-        new = spark.read.schema(f"{PAGE_SCHEMA}, link string").parquet(f"{folder}/{page}")
-        had = new.select("feed", "round", "url")
+        got = asked.join(links, ["round", "url"], "left").select("feed", "round", F.lit(page).alias("page"), "url", "link")
+        got.write.parquet(f"{folder}/links/{page}")
+        new = spark.read.schema("feed string, round long, page int, url string, link string").parquet(f"{folder}/links/{page}")
+        had = new.select("feed", "round", "page", "url")
         seen = had if seen is None else seen.union(had)
         asked = new.where("link is not null").select("feed", "round", _next_pages("url", "link").alias("url")).where(
             "url is not null").join(seen, ["feed", "round", "url"], "left_anti")
         page += 1
         if asked.isEmpty():
-            return spark.read.schema(PAGE_SCHEMA).parquet(*[f"{folder}/{i}" for i in range(page)])
+            break
+    answers = responses.select(F.col("poll").alias("round"), "url", "status", F.col("requested").alias("fetched_at"), "body")
+    seen.join(answers, ["round", "url"], "left").select(
+        "feed", "round", "page", "url", "status", "fetched_at", "body",
+        F.when(F.col("status").isNull(), "no response").alias("error")).write.parquet(f"{folder}/pages")
+    return spark.read.schema(PAGE_SCHEMA).parquet(f"{folder}/pages")
+
+
+def answered(pages: DataFrame) -> DataFrame:
+    """Pages with a successful response."""
+    return pages.where(F.col("body").isNotNull() & (F.col("status") < 300))
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
-    """Write each successful response as one JSON line, in one folder per feed.
+    """Write each successful response as one JSON line, in folders by feed and month of the request.
 
     Line breaks within a response stand between JSON tokens and become spaces.
+    ``landing.read_landing_stream`` reads these folders.
+    """
+    lines = answered(pages).select(
+        "feed", F.date_format("fetched_at", "yyyy").alias("year"), F.date_format("fetched_at", "MM").alias("month"),
+        F.regexp_replace("body", r"[\r\n]+", " ").alias("body"))
+    balanced(lines, ["feed", "year", "month"]).write.mode("append").partitionBy("feed", "year", "month").text(folder)
+
+
+# Polls processed as a whole --------------------------------------------------
+
+LANDED_SCHEMA = "feed string, page int, body string, poll long"
+
+
+def land_polls(pages: DataFrame, folder: str) -> None:
+    """Write the successful responses of each poll below ``poll=<number>``, with their place in it."""
+    rows = answered(pages).select("feed", "page", "body", F.col("round").alias("poll"))
+    balanced(rows, ["poll"]).write.mode("append").partitionBy("poll").json(folder)
+
+
+def released_polls(pages: DataFrame, landed: DataFrame) -> DataFrame:
+    """``poll, run`` of the polls that can be processed: each waits for the first complete one from it on.
+
+    A poll is complete when the last request of each of its feeds was answered with status 200.
+    Polls that are only ``landed`` were left waiting by earlier runs.  There is one row per poll,
+    however many pages it has.
     """
-    ok = pages.where(F.col("body").isNotNull() & (F.col("status") < 300))
-    ok.select("feed", F.regexp_replace("body", r"[\r\n]+", " ").alias("body")).write.mode("append").partitionBy("feed").text(folder)
+    ends = pages.groupBy(F.col("round").alias("poll"), "feed").agg(
+        F.max(F.struct("page", F.coalesce(F.col("status") == 200, F.lit(False)).alias("ok")))["ok"].alias("ok"))
+    polls = ends.groupBy("poll").agg(F.min("ok").alias("ok")).unionByName(
+        landed.select("poll").distinct().withColumn("ok", F.lit(False))).groupBy("poll").agg(F.max("ok").alias("ok"))
+    later = Window.orderBy("poll").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return polls.withColumn("run", F.min(F.when(F.col("ok"), F.col("poll"))).over(later)).where(
+        "run is not null").select("poll", "run")
+
+
+def page_readings(landed: DataFrame) -> DataFrame:
+    """Clean readings of landed pages, with (poll, feed, page, item_pos) to order them."""
+    keep = ["run", "poll", "feed", "page"]
+    return clean_items(flatten_items(parse_messages(landed.withColumnRenamed("body", "value"), keep), keep))
+
+
+def retire_polls(spark: SparkSession, polls: list[int], folder: str, archive: str) -> None:
+    """Move the folders of processed polls from the landing folder to the archive."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path(archive))
+    for poll in polls:
+        if files.exists(path(f"{folder}/poll={poll}")):  # a poll without a body has landed nothing
+            files.rename(path(f"{folder}/poll={poll}"), path(f"{archive}/poll={poll}"))
 
 
 def as_raw_messages(pages: DataFrame) -> DataFrame:
     """Successful responses as unkeyed UTF-8 messages of the raw topic, all feeds in one."""
-    ok = pages.where(F.col("body").isNotNull() & (F.col("status") < 300))
-    return ok.select(F.lit(RAW_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
+    return answered(pages).select(F.lit(RAW_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
                      F.encode("body", "UTF-8").alias("value"), F.col("fetched_at").alias("timestamp"))

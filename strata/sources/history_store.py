@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_json_lines(export: DataFrame, folder: str) -> None:
@@ -19,7 +20,6 @@ def write_json_lines(export: DataFrame, folder: str) -> None:
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back as ``(id, json)``."""
-    from pyspark.sql import functions as F
     lines = spark.read.text(folder)
     # from_json accepts the bare Infinity tokens of the export; get_json_object does not.
     return lines.select(F.from_json("value", "struct<pk:bigint>")["pk"].alias("id"),
@@ -65,3 +65,14 @@ def append_batch(rows: DataFrame, table: str, batch_id: int, writer: str) -> str
     folder = batch_folder(table, writer, batch_id)
     rows.write.mode("overwrite").parquet(folder)
     return folder
+
+
+def history_max_id(spark: SparkSession, table: str) -> int:
+    """Largest id in a history table folder, 0 when it does not exist yet."""
+    try:
+        value = spark.read.parquet(table).agg(F.max("id")).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return 0
+        raise
+    return int(value or 0)

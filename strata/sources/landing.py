@@ -15,8 +15,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# <feed>/<yyyy>/<mm>/<name>.json below the landing folder.
-LANDING_PATTERN = "*/*/*/*.json"
+# <feed>/<yyyy>/<mm>/<file> below the landing folder; Spark writes feed=<feed>/year=<yyyy>/month=<mm>.
+LANDING_PATTERN = "*/*/*/*"
 
 
 def read_landing_stream(spark: SparkSession, folder: str, archive_dir: str | None = None,
@@ -32,7 +32,7 @@ def read_landing_stream(spark: SparkSession, folder: str, archive_dir: str | Non
     full = F.col("_metadata.file_path")
     return files.select(
         F.regexp_extract(full, f"({base}/[^/]+/[^/]+/[^/]+/[^/]+)$", 1).alias("path"),
-        F.regexp_extract(full, r"([^/]+)/[0-9]{4}/[0-9]{2}/[^/]+$", 1).alias("feed"),
+        F.regexp_extract(full, r"/(?:feed=)?([^/]+)/(?:year=)?[0-9]{4}/(?:month=)?[0-9]{2}/[^/]+$", 1).alias("feed"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_size").alias("size"),
         F.col("value").alias("content"))

@@ -18,6 +18,7 @@ from functools import cached_property
 import pyarrow.parquet as pq
 
 import brute as B
+from strata.sources.feeds import next_page
 
 UTC = timezone.utc
 KNOWN = {"water_standpipe", "piezometer", "settlement_marker", "extensometer", "strain_gauge"}
@@ -760,6 +761,28 @@ class Expected:
             a[4] += line[5]
         return [(k, *v, k not in feeds) for k, v in inv.items()], 1
 
+    def cloud_feed_job(self):
+        answers = {(r["poll"], r["url"]): r for r in self.table("feed_responses")}
+        feeds = sorted((e["feed"], e["url"]) for e in self.table("feed_endpoints") if e["enabled"])
+        out, waiting = [], collections.defaultdict(list)
+        for poll in sorted({p for p, _ in answers}):
+            complete = True
+            for feed, url in feeds:
+                seen, r = set(), None
+                while url and url not in seen:
+                    seen.add(url)
+                    r = answers.get((poll, url))
+                    _, doc = B.parse(r["body"].encode()) if r and r["status"] < 300 else (None, None)
+                    for _, v in B.flatten(doc) if doc is not None else []:
+                        if B.drop_reason(v) is None:
+                            waiting[v[0]].append(tuple(v))
+                    url = next_page(url, {"Link": r["link"]}) if r and r["link"] else None
+                complete = complete and r is not None and r["status"] == 200
+            if complete:
+                out += [(poll, *B.fold(v)) for v in waiting.values()]
+                waiting.clear()
+        return out, 2
+
     def landing_batch_job(self):
         items = []
         for path, no, _, modified, text, ok in self.lines:

@@ -88,3 +88,33 @@ def test_recorded_pages_are_followed_in_every_poll(spark, sf001, tmp_path):
                                       str(tmp_path / "pages"))
     feeds.land_pages(pages, str(tmp_path / "landing"))
     assert spark.read.text(str(tmp_path / "landing")).count() == pages.where("status < 300").count()
+
+
+def test_landed_pages_are_found_by_the_landing_stream(spark, tmp_path):
+    from strata.sources.landing import read_landing_stream
+    pages = feeds.fetch_feed_pages(endpoints(spark), fake_fetch, interval=0)
+    feeds.land_pages(pages, str(tmp_path / "landing"))
+    query = read_landing_stream(spark, str(tmp_path / "landing")).writeStream.format("memory").queryName(
+        "landed").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = [line for r in spark.table("landed").collect() for line in [(r.feed, v) for v in r.content.split("\n") if v]]
+    assert sorted(got) == [("a", f'{{"items": [{i}]}}') for i in (1, 2, 3)] + [("b", '{"items": []}')]
+
+
+def test_pages_of_a_failed_poll_wait_for_a_complete_one(spark, tmp_path):
+    from helpers import BASE, envelope, item
+    from strata.plans.feeds import process_polls
+    work = str(tmp_path / "work")
+
+    def poll(number, second_status):
+        rows = [("a", number, 0, "u", 200, BASE, envelope([item(rd=10.0 * number)]), None),
+                ("b", number, 0, "v", second_status, BASE, envelope([item(bh="BH-2", rd=float(number))]), None)]
+        return process_polls(spark, spark.createDataFrame(rows, feeds.PAGE_SCHEMA), work).collect()
+
+    assert poll(1, 503) == []
+    assert sorted((r.run, r.boreholeNumber, r.reading) for r in poll(2, 200)) == [(2, "BH-2", 2.0), (2, "BH-4493", 15.0)]
+    assert poll(3, 429) == []
+    poll(4, 200)
+    history = spark.read.parquet(f"{work}/history").collect()
+    assert sorted((r.id, r.run, r.reading) for r in history) == [(1, 2, 2.0), (2, 2, 15.0), (3, 4, 4.0), (4, 4, 35.0)]
+    assert sorted(p.name for p in (tmp_path / "work" / "archive").iterdir()) == [f"poll={i}" for i in (1, 2, 3, 4)]

@@ -12,6 +12,7 @@ import pytest
 
 from compare import diff_keyed
 from expected import Expected
+from strata.plans import feeds as PF
 from strata.plans import history as PH
 from strata.plans import merge as PM
 from strata.plans import readings as PR
@@ -87,6 +88,7 @@ JOBS = {
     "landed_envelopes": (PM.landed_envelopes, lambda r: (r[0], r[3], r[1], r[2], r[4], r[5])),
     "landing_inventory": (PM.landing_inventory, _same),
     "landing_batch_job": (PM.landing_batch_job, _same),
+    "cloud_feed_job": (PF.cloud_feed_job, _same),
     "reading_stream_job": (PT.reading_stream_job, _drop_id),
     "log_replay_job": (PT.log_replay_job, lambda r: (r[0], *r[2:])),
     "realtime_dashboard_stream": (PT.realtime_dashboard_stream, _same),
