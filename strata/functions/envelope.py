@@ -6,10 +6,14 @@ nulls.  Field types are strict: a mistyped field becomes null without voiding
 the message, but an ``items`` element that is neither an object nor null voids
 the whole message.
 
-Well-formed messages take a single typed ``from_json`` pass.  Only messages the
-typed pass flags through its corrupt-record column take a second, lenient pass
-that tells a mistyped field (still parsed) from a broken message, and names the
-reason.  The second pass is inside a ``CASE`` branch, so clean rows never pay it.
+Well-formed messages take a single typed ``from_json`` pass.  Spark's parser stops at
+the end of the first JSON value and ignores what follows, so the text is parsed as the
+only element of an array, with a mark behind it: text after the object then breaks the
+array, adds an element or hides the mark.
+
+Only messages the typed pass flags take a second, lenient pass that tells a mistyped field
+(still parsed) from a broken message, and names the reason.  The second pass is inside a
+``CASE`` branch, so clean rows never pay it.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.schemas import CORRUPT_COLUMN, ENVELOPE_PARSE_SCHEMA
+from strata.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -40,9 +44,30 @@ def decode_value(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_envelope(text: Column) -> Column:
-    """Typed parse of the envelope, with partial results for mistyped fields."""
-    return F.from_json(text, ENVELOPE_PARSE_SCHEMA, JSON_OPTIONS)
+def parse_object(text: Column, fields: str) -> Column:
+    """Typed parse of one JSON object, with partial results for mistyped fields.
+
+    ``fields`` is the object's type in DDL.  Use ``the_object`` and ``is_whole`` on the result.
+    """
+    schema = f"struct<value:array<{fields}>,mark:int,{CORRUPT_COLUMN}:string>"
+    return F.from_json(F.concat(F.lit('{"value":['), text, F.lit('],"mark":1}')), schema, JSON_OPTIONS)
+
+
+def the_object(parsed: Column) -> Column:
+    """The object that ``parse_object`` read; null when there is none."""
+    return F.get(parsed["value"], F.lit(0))
+
+
+def is_whole(parsed: Column) -> Column:
+    """Whether the text was exactly one object without a mistyped field."""
+    return F.coalesce(parsed[CORRUPT_COLUMN].isNull() & (parsed["mark"] == 1) & (F.size(parsed["value"]) == 1)
+                      & the_object(parsed).isNotNull(), F.lit(False))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one JSON object, whatever its fields hold."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<string>")
+    return F.coalesce((F.size(values) == 2) & F.get(values, F.lit(0)).startswith("{"), F.lit(False))
 
 
 def _slow_failure_reason(text: Column) -> Column:
@@ -52,7 +77,7 @@ def _slow_failure_reason(text: Column) -> Column:
     items = F.from_json(lenient["items"], "array<string>")
     bad_element = F.exists(items, lambda e: e.isNotNull() & ~e.startswith("{"))
     object_reason = (
-        F.when(lenient.isNull() | lenient[CORRUPT_COLUMN].isNotNull(), F.lit("not_json"))
+        F.when(~is_one_object(text) | lenient.isNull() | lenient[CORRUPT_COLUMN].isNotNull(), F.lit("not_json"))
         .when(lenient["items"].isNull(), _null_text())
         .when(items.isNull() | bad_element, F.lit("bad_items"))
         .otherwise(_null_text())
@@ -62,18 +87,13 @@ def _slow_failure_reason(text: Column) -> Column:
     return F.when(first_char == "{", object_reason).otherwise(other_reason)
 
 
-def failure_reason(value: Column, text: Column, envelope: Column) -> Column:
-    """First reason a message yields no envelope; null when it parses.
-
-    The typed envelope is referenced once, so Catalyst never duplicates its
-    ``from_json`` when it inlines this expression.  Only blank text gives a null
-    envelope, and blank text is tested first.
-    """
+def failure_reason(value: Column, text: Column, parsed: Column) -> Column:
+    """First reason a message yields no envelope; null when it parses."""
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
         .when(text.rlike(r"^\s*$"), F.lit("blank"))
-        .when(envelope[CORRUPT_COLUMN].isNull(), _null_text())
+        .when(is_whole(parsed), _null_text())
         .otherwise(_slow_failure_reason(text))
     )
 
@@ -86,6 +106,7 @@ def with_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     value = F.col(value_col)
     staged = df.withColumn("_text", decode_value(value))
-    staged = staged.withColumn("_env", parse_envelope(F.col("_text")))
-    staged = staged.withColumn("parse_reason", failure_reason(value, F.col("_text"), F.col("_env")))
-    return staged.withColumn("parsed", F.col("parse_reason").isNull())
+    staged = staged.withColumn("_parse", parse_object(F.col("_text"), ENVELOPE_SCHEMA.simpleString()))
+    staged = staged.withColumn("parse_reason", failure_reason(value, F.col("_text"), F.col("_parse")))
+    return staged.withColumn("_env", the_object(F.col("_parse"))).withColumn(
+        "parsed", F.col("parse_reason").isNull()).drop("_parse")

@@ -29,7 +29,6 @@ ENVELOPE_SCHEMA = StructType([
     StructField("timezone", StringType()),
     StructField("items", ArrayType(ITEM_SCHEMA)),
 ])
-ENVELOPE_PARSE_SCHEMA = StructType(ENVELOPE_SCHEMA.fields + [StructField(CORRUPT_COLUMN, StringType())])
 
 # A flat, cleaned reading.  Coordinates widen to 64-bit integers.
 READING_SCHEMA = StructType([

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 
 from helpers import envelope, item, log_frame
+from pyspark.sql import functions as F
 from strata.operators import readings as R
 
 A = item()
@@ -90,3 +91,21 @@ def test_repeated_messages_count_again(spark):
     assert len(clean_of(spark, [text, text])) == 2
     distinct = R.distinct_readings(R.clean_readings(log_frame(spark, [text, text]))).first()
     assert distinct.copies == 2
+
+
+def test_text_after_the_object_voids_the_message(spark):
+    good = envelope([A])
+    odd = [good + " xyz", good + good, good + "}", good + "]}", good + "," + good, "null", "7"]
+    assert len(clean_of(spark, [good, good + " \n", *odd])) == 2
+    reasons = [r.reason for r in R.parse_failures(log_frame(spark, odd)).orderBy("offset").collect()]
+    assert reasons == ["not_json"] * 5 + ["not_object"] * 2
+
+
+def test_text_after_a_topic_message_fails_it(spark):
+    from strata.operators.messages import index_documents, topic_messages
+    good = topic_messages(R.clean_readings(log_frame(spark, [envelope([A])]))).first().value
+    sent = log_frame(spark, [good, good + "x", good + good, good.replace("77.66", '"high"'), "[]", None])
+    rows = index_documents(sent.withColumn("topic", F.lit("piezometer"))).orderBy("offset").collect()
+    assert [r.parse_failed for r in rows] == [False, True, True, False, True, True]
+    assert [r.reading for r in rows] == [77.66, None, None, None, None, None]
+    assert rows[3].boreholeNumber == "BH-4493"
