@@ -208,9 +208,9 @@ def encoded(text: Column, ranks: bytes, digests: bool = False) -> Column:
             for _, part in W.slices(texts, 1 << 22):
                 cut = [words.findall(t.as_py() or "") for t in part]
                 new = set().union(*cut).difference(kept)
-                if len(kept) + len(new) > MOST_KEPT:
-                    kept.clear()
-                    new = set().union(*cut)
+                if len(kept) + len(new) > MOST_KEPT:  # frequent words are in this part too, and stay
+                    for word in kept.keys() - set().union(*cut):
+                        del kept[word]
                 found = merger.encode(w.encode() for w in new)
                 kept.update((w.decode(), pair) for w, pair in found.items())
                 for own in cut:
