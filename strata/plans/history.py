@@ -98,10 +98,15 @@ def borehole_current_state_merge(spark: SparkSession, root: str, batches: int =
 
 
 def history_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
-    """History rewritten as files partitioned by instrument and month of reading time."""
-    rows = H.with_month(C.history(spark, root))
+    """History rewritten as files partitioned by instrument and month of reading time.
+
+    A folder name cannot hold an empty text, so folders are named by a copy of the instrument, and
+    the column itself stays in the files as it is.
+    """
+    name = F.when(F.col("instrument") == "", "(empty)").otherwise(F.col("instrument"))
+    rows = H.with_month(C.history(spark, root)).withColumn("instrument_folder", name)
     folder = scratch_folder(spark, "history-by-month")
-    history_store.write_partitioned(rows, folder, ["instrument", "month"])
+    history_store.write_partitioned(rows, folder, ["instrument_folder", "month"])
     back = spark.read.parquet(folder)
     return back.select("id", "boreholenumber", "instrument", "surfacelevel", "northing", "easting",
                        "reading", "ts", "month")

@@ -92,3 +92,12 @@ TOPIC_SCHEMA = StructType([
     StructField("timestamp", TimestampType()),
     StructField("timestampType", IntegerType()),
 ])
+
+# A file of the landing folder with its whole text.
+LANDED_FILE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("feed", StringType()),
+    StructField("modified", TimestampType()),
+    StructField("size", LongType()),
+    StructField("content", StringType()),
+])

@@ -87,7 +87,7 @@ JOBS = {
     "daily_index_counts": (PM.daily_index_counts, _same),
     "landed_envelopes": (PM.landed_envelopes, lambda r: (r[0], r[3], r[1], r[2], r[4], r[5])),
     "landing_inventory": (PM.landing_inventory, _same),
-    "landing_batch_job": (PM.landing_batch_job, _same),
+    "landing_batch_job": (PT.landing_batch_job, _same),
     "cloud_feed_job": (PF.cloud_feed_job, _same),
     "reading_stream_job": (PT.reading_stream_job, _drop_id),
     "log_replay_job": (PT.log_replay_job, lambda r: (r[0], *r[2:])),
@@ -154,3 +154,12 @@ def test_landing_publish_keeps_parsed_lines(spark, sf001):
 def test_record_conform_refuses_long_text(spark, sf001):
     with pytest.raises(Exception, match="value too long for boreholenumber"):
         PM.record_conform(spark, sf001).collect()
+
+
+def test_partitioned_export_keeps_empty_instruments(spark, tmp_path):
+    rows = [(1, "B", "", None), (2, "B", None, None), (3, "B", "piezometer", "2025-03-01T00:00:00Z")]
+    table = spark.createDataFrame(rows, "id long, boreholenumber string, instrument string, ts string")
+    table.selectExpr("id", "boreholenumber", "instrument", "1.0D AS surfacelevel", "1L AS northing", "1L AS easting",
+                     "2.0D AS reading", "ts").write.parquet(f"{tmp_path}/record_history.parquet")
+    got = PH.history_partitioned_export(spark, str(tmp_path)).collect()
+    assert {(r.id, r.instrument) for r in got} == {(1, ""), (2, None), (3, "piezometer")}
