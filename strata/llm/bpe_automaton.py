@@ -7,9 +7,10 @@ copied without its arc for ``b``, arcs for ``a`` lead to the copy from then on,
 and a new arc for the merged token ``ab`` skips over both.  After all merges a
 token's arcs all lead to one state, so the automaton is deterministic.
 
-A gadget changes one arc and adds one label, so states are stored as copies of
-their origin and a row of the transition table is filled in where a word first
-uses it.  A word is encoded in one pass: from each position that is reached, the
+Most entries of the transition table are never used, so an entry is filled in where a
+word first needs it: a state has an arc for a label unless one of the gadgets removed
+it, which shows when the two tokens are taken apart again, the later merge first.  A word
+is encoded in one pass: from each position that is reached, the
 arcs whose label comes next in the word are followed.  Exactly one sequence of
 arcs reaches the end, and its labels are the tokens.
 """
@@ -19,53 +20,69 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from strata.llm import words as W
 from strata.llm.token_count import SPACE, byte_symbols
 
-#: Where the vocabulary's tokenizer cuts normalised text into words.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^" + SPACE + r"\p{L}\p{N}]+"
 END = "</w>"
-MOST_KEPT = 400_000
+#: Chunks between spaces, and words, that a task remembers.
+MOST_KEPT, MOST_WORDS = 300_000, 200_000
 RESULT = "n_tokens long, ids binary, decoded string"
 
 
+def word_pattern() -> str:
+    """Where the vocabulary's tokenizer cuts normalised text into words.
+
+    The tokenizer's own library is asked for its letters and digits, as its Unicode version decides.
+    """
+    def characters(kind: str) -> str:
+        cut = pre_tokenizers.Split(Regex(kind + "+"), "removed", invert=True)
+        return W.character_ranges("".join(run for run, _ in cut.pre_tokenize_str(W.every_character())))
+
+    letter, digit = characters(r"\p{L}"), characters(r"\p{N}")
+    return f"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{digit}]|[^{SPACE}{letter}{digit}]+"
+
+
+def lower_cases() -> dict[int, str]:
+    """Characters that the library lower-cases otherwise than Python does on its own."""
+    every = [c for c in W.every_character() if c != "\n"]
+    lowered = normalizers.Lowercase().normalize_str("\n".join(every)).split("\n")
+    return {ord(c): low for c, low in zip(every, lowered, strict=True) if low != c.lower()}
+
+
 def compile_merges(file: bytes) -> dict:
     """The automaton of a tokenizer's JSON file, as plain values.
 
-    ``origin``, ``without`` and ``made`` describe the states: the state each was
-    copied from, the label it lacks, and the number of the merge that made it.
-    ``target`` gives the state a label leads to; ``left`` and ``born`` the left
-    part of a merged label and its merge's number.
+    ``target`` gives the state a label leads to; ``left``, ``right`` and ``born`` the parts
+    of a merged label and its merge's number; ``merges`` that number by the pair of parts.
     """
     parsed = json.loads(file)
     ids: dict[str, int] = parsed["model"]["vocab"]
     merges = [m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]]
     size = max(ids.values()) + 1
-    origin, without, made = [-1], [-1], [-1]
-    target, left, born = [-1] * size, [-1] * size, [-1] * size
+    states = 1
+    target, left, right, born = [-1] * size, [-1] * size, [-1] * size, [-1] * size
     for symbol in byte_symbols():
         target[ids[symbol]] = target[ids[symbol + END]] = 0
-    automaton = {"origin": origin, "without": without, "made": made, "target": target,
-                 "left": left, "born": born, "moves": {}}
+    pairs: dict[int, int] = {}
+    automaton = {"target": target, "left": left, "right": right, "born": born, "merges": pairs, "moves": {}}
     for k, (a, b) in enumerate(merges):
         first, second, both = ids[a], ids[b], ids[a + b]
-        if target[first] < 0 or target[second] < 0 or target[both] >= 0 \
-                or not allowed(automaton, target[first], second):
+        if target[first] < 0 or target[second] < 0 or target[both] >= 0 or not has_arc(automaton, first, second):
             continue  # this merge can never apply
-        left[both], born[both], target[both] = first, k, target[second]
-        origin.append(target[first])
-        without.append(second)
-        made.append(k)
-        target[first] = len(origin) - 1
+        left[both], right[both], born[both], target[both] = first, second, k, target[second]
+        pairs[first << 32 | second] = k
+        target[first] = states
+        states += 1
     automaton["moves"] = {}
     labels: dict[str, int] = {}
     for token, i in ids.items():
@@ -74,51 +91,58 @@ def compile_merges(file: bytes) -> dict:
                 labels.setdefault(token[:n], -1)
             labels[token] = i
     names = {i: t for t, i in ids.items()} | {t["id"]: t["content"] for t in parsed["added_tokens"]}
-    return automaton | {"labels": labels, "names": names, "kept": {},
+    return automaton | {"labels": labels, "longest": max(map(len, labels)), "names": names, "kept": {}, "words": {},
+                        "pattern": word_pattern(), "lower": lower_cases(),
                         "special": {t["content"]: t["id"] for t in parsed["added_tokens"]}}
 
 
-def allowed(automaton: dict, state: int, label: int) -> bool:
-    """Whether ``state`` has an arc for ``label``: an entry of the transition table."""
-    moves, key = automaton["moves"], state << 32 | label
-    if (known := moves.get(key)) is not None:
-        return known
-    origin, without, made = automaton["origin"], automaton["without"], automaton["made"]
-    left, born = automaton["left"], automaton["born"]
+def has_arc(automaton: dict, token: int, label: int) -> bool:
+    """Whether the state that ``token`` leads to has an arc for ``label``.
+
+    It has none if a merge over the boundary came before the merges that made the two tokens.  Of
+    equal merges the one further left comes first.
+    """
+    left, right, born, merges = automaton["left"], automaton["right"], automaton["born"], automaton["merges"]
+    before = len(merges) + len(born)
     while True:
-        if label == without[state]:
-            found = False
-            break
-        if born[label] >= 0 and born[label] >= made[state]:
-            label = left[label]  # the gadget added this arc wherever there was one for the left part
-        elif state == 0:
-            found = True
-            break
+        if merges.get(token << 32 | label, before) < before:
+            return False
+        a, b = born[token], born[label]
+        if a > b:
+            token, before = right[token], a
+        elif b >= 0:
+            label, before = left[label], b + 1
         else:
-            state = origin[state]  # the arc is as it was when the state was copied
-    moves[key] = found
-    return found
+            return True
 
 
 def encode_word(automaton: dict, word: str) -> list[int]:
-    """Tokens of one word, written in the vocabulary's byte symbols."""
-    labels, target, n = automaton["labels"], automaton["target"], len(word)
-    state, back, via = [-1] * (n + 1), [0] * (n + 1), [0] * (n + 1)
-    state[0] = 0
+    """Tokens of one word, written in the vocabulary's byte symbols.
+
+    Each beginning of the word has one encoding, so only its last token is kept.  The time grows
+    with the word's length times that of the longest token.
+    """
+    labels, target, moves, n = automaton["labels"], automaton["target"], automaton["moves"], len(word)
+    back, via = [0] * (n + 1), [-1] * (n + 1)
+
+    def follow(i: int, j: int, label: int) -> None:
+        at = via[i]
+        if i:
+            key = target[at] << 32 | label
+            if (arc := moves.get(key)) is None:
+                arc = moves[key] = has_arc(automaton, at, label)
+            if not arc:
+                return
+        back[j], via[j] = i, label
+
     for i in range(n):
-        at = state[i]
-        if at < 0:
-            continue
-        for j in range(i + 1, n + 1):
-            if j == n and (label := labels.get(word[i:] + END, -1)) >= 0 and allowed(automaton, at, label):
-                state[n], back[n], via[n] = target[label], i, label
-            label = labels.get(word[i:j])
-            if label is None:
-                if word[i:] + END not in labels:
-                    break
-                continue
-            if j < n and label >= 0 and allowed(automaton, at, label):
-                state[j], back[j], via[j] = target[label], i, label
+        if n - i <= automaton["longest"] and via[n] < 0 and (label := labels.get(word[i:] + END, -1)) >= 0:
+            follow(i, n, label)
+        for j in range(i + 1, n):
+            if (label := labels.get(word[i:j])) is None:
+                break
+            if label >= 0 and via[j] < 0:
+                follow(i, j, label)
     out = []
     while n:
         out.append(via[n])
@@ -128,15 +152,26 @@ def encode_word(automaton: dict, word: str) -> list[int]:
 
 def _coder(automaton: dict):
     """A function from raw text to its tokens' identifiers and its decoded text."""
-    kept, names, special = automaton["kept"], automaton["names"], automaton["special"]
-    words, marks = regex.compile(WORDS), re.compile("(" + "|".join(map(re.escape, special)) + ")")
-    symbols = str.maketrans({b: s for b, s in enumerate(byte_symbols())})
+    kept, known, names, special = (automaton[k] for k in ("kept", "words", "names", "special"))
+    words, marks = re.compile(automaton["pattern"]), re.compile("(" + "|".join(map(re.escape, special)) + ")")
+    symbols, lower = str.maketrans({b: s for b, s in enumerate(byte_symbols())}), automaton["lower"]
+
+    def coded(word: str) -> tuple[bytes, bytes]:
+        ids = encode_word(automaton, word.encode().decode("latin-1").translate(symbols))
+        pair = struct.pack(f"<{len(ids)}I", *ids), "".join([names[i] + " " for i in ids]).encode()
+        if len(known) >= MOST_WORDS:
+            known.clear()
+        if len(word) < 100:
+            known[word] = pair
+        return pair
 
     def of(chunk: bytes) -> tuple[bytes, bytes]:
-        text = unicodedata.normalize("NFC", chunk.decode()).replace("Σ", "σ").lower()
-        ids = [i for w in words.findall(text)
-               for i in encode_word(automaton, w.encode().decode("latin-1").translate(symbols))]
-        pair = np.array(ids, "<u4").tobytes(), "".join(names[i] + " " for i in ids).encode()
+        text = chunk.decode()
+        if not text.isascii():
+            # One character at a time, as the library does; Python has a rule of its own for a last sigma.
+            text = unicodedata.normalize("NFC", text).translate(lower).replace("Σ", "σ")
+        pairs = [known.get(w) or coded(w) for w in words.findall(text.lower())]
+        pair = b"".join([p[0] for p in pairs]), b"".join([p[1] for p in pairs])
         if len(kept) >= MOST_KEPT:
             kept.clear()
         if len(chunk) < 100:

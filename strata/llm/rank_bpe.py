@@ -65,12 +65,9 @@ def characters(kind: str) -> str:
 
     They are asked of the tokenizer's own library, whose Unicode version decides.
     """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)},
                                special_tokens={})
-    found = np.array([ord(c) for c in bytes(single.encode_ordinary(every)).decode()])
-    runs = np.split(found, np.flatnonzero(np.diff(found) > 1) + 1)
-    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+    return W.character_ranges(bytes(single.encode_ordinary(W.every_character())).decode())
 
 
 def word_pattern() -> str:

@@ -73,6 +73,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def character_ranges(found: str) -> str:
+    """Characters in ascending order as ranges to put between brackets in a pattern."""
+    codes = np.array(list(map(ord, found)))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+
+
+def every_character() -> str:
+    return "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly (a multiply and shift finaliser)."""
     keys = keys ^ (keys >> np.uint64(32))

@@ -6,6 +6,7 @@ All texts, labels and toxic words here are made up for the tests.
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,15 @@ def test_language_model_knows_its_training_texts(docs, nothing):
     assert got[1]["n_known"] == 201 and got[4]["n_known"] < 151
     assert got[1]["score"] > got[1]["base_score"]
     assert all(r["score"] < 0 for r in rows)
+
+
+def test_every_character_is_encoded_as_in_the_library(spark):
+    from tokenizers import Tokenizer
+    name = "word_bpe_49k.json"
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    every = words.every_character()
+    texts = ["a".join(every[i:i + 5000]) for i in range(0, len(every), 5000)] + ["ab" * 100_000, "xyz!" * 9_999]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
+    got = bpe_automaton.encode_documents(rows, words.tokenizer_file(name)).orderBy("i").select("encoding.ids").collect()
+    for text, r in zip(texts, got):
+        assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
