@@ -35,7 +35,7 @@ from strata.llm.token_count import SPACE, byte_symbols
 
 END = "</w>"
 #: Chunks between spaces, and words, that a task remembers.
-MOST_KEPT, MOST_WORDS = 300_000, 200_000
+MOST_KEPT, MOST_WORDS = 600_000, 400_000
 RESULT = "n_tokens long, ids binary, decoded string"
 
 
