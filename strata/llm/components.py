@@ -6,9 +6,10 @@ few hubs per bucket are compared with the rest of it first.  Items found similar
 one component, and a bucket whose remaining items all lie in one component is
 finished: more links could not change the result.
 
-What is left are items that resemble many others a little.  Two sets can only be similar
-if they share one of their rarest members, so the last candidates are looked up by
-these.  The outcome is that of comparing every pair.
+What is left are items that resemble many others a little.  They are described by how
+they differ from their bucket's hub.  Items that are not both similar to the hub can only
+be similar to each other if they differ from it in the same way, so the last candidates
+are looked up by their rarest differences.  The outcome is that of comparing every pair.
 """
 
 from __future__ import annotations
@@ -50,26 +51,38 @@ def contested(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared, "key").select("key", "id")
 
 
-def rare_pairs(items: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b), a < b, of different components that may share ``percent`` of their union, and some more.
+def differences(left: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """How each item of ``left`` (id, hub) differs from its hub: the members that only one of the two sets has.
 
-    ``items`` has (id, component), ``sets`` (id, set).  Members of a set are ordered from
-    rare to common.  The rarest one that two similar sets share comes early in both: the
-    sizes tell how early, and the smaller set's part is the shorter one.
+    Returns (id, hub, n, d, member, at): set size, number of differences, and the differences that
+    others share, with their place from rare to common.  Two sets that are not both similar to
+    their hub can only be similar to each other if they share a difference, and the rarest shared
+    one has few others before it: each of these also parts the two.  Later places are left out.
     """
-    members = sets.select("id", F.size("set").alias("n"), F.explode("set").alias("member"))
-    counts = members.groupBy("member").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    # Members that no other set holds come first; their number is all that matters.
-    ordered = members.join(counts, "member").groupBy("id", "n").agg(
+    spots = left.select("id", "hub").distinct().transform(saved)
+    known = sets(spots.select("id").union(spots.select("hub")).distinct())
+    members = spots.join(known.toDF("id", "x"), "id").join(known.toDF("hub", "y"), "hub").select(
+        "id", "hub", F.size("x").alias("n"),
+        F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("apart")).select(
+        "id", "hub", "n", F.size("apart").alias("d"), F.explode("apart").alias("member")).transform(saved)
+    counts = members.groupBy("hub", "member").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    # Differences that no other item has come first; their number is all that matters.
+    ordered = members.join(counts, ["hub", "member"]).groupBy("id", "hub", "n", "d").agg(
         F.sort_array(F.collect_list(F.struct("held", "member"))).alias("shared"))
-    placed = ordered.join(items, "id").select(
-        "id", "component", "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode("shared").alias("at", "m"))
-    early = placed.select(
-        "id", "component", "n", "m.member", (F.col("alone") + F.col("at")).alias("at")).where(
-        f"at <= n - ({percent} * n + 99) div 100")
-    short = early.where(f"at <= n - (2 * {percent} * n + {99 + percent}) div ({100 + percent})")
-    return short.toDF("x", "cx", "nx", "member", "px").join(early.toDF("y", "cy", "ny", "member", "py"), "member").where(
-        f"cx <> cy and (nx < ny or nx = ny and x < y) and 100 * nx >= {percent} * ny").select(
+    return ordered.select("id", "hub", "n", "d", (F.col("d") - F.size("shared")).alias("alone"),
+                          F.posexplode("shared").alias("at", "m")).select(
+        "id", "hub", "n", "d", "m.member", (F.col("alone") + F.col("at")).alias("at")).where(
+        f"{percent} * at <= {100 - percent} * n").transform(saved)
+
+
+def possible_pairs(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, of different components whose places and sizes still allow them to be similar."""
+    most = f"{100 - percent} * (nx + ny) div {100 + percent}"
+    names = ["id", "hub", "n", "d", "member", "at", "component"]
+    x = some.select(*names).toDF("x", "hub", "nx", "dx", "member", "px", "cx")
+    y = others.select(*names).toDF("y", "hub", "ny", "dy", "member", "py", "cy")
+    return x.join(y, ["hub", "member"]).where(
+        f"cx <> cy and px + py <= {most} and 2 * least(dx - px, dy - py) >= dx + dy - {most}").select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -81,29 +94,39 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
     union; ``sets`` gives the sets (id, set) of the items in its column id.  Items with no
     similar one are left out.
     """
-    left = buckets.select("key", "id", F.col("id").alias("component"))
+    left = buckets.select("key", "id", F.col("id").alias("component"), F.lit(None).cast("long").alias("hub"))
     found = buckets.select("id", F.col("id").alias("component")).limit(0)
 
-    def joined(links: DataFrame) -> DataFrame:
+    def joined(pairs: DataFrame) -> DataFrame:
+        links = linked(pairs).select("a", "b").transform(saved)
         return found if links.isEmpty() else components(links.union(found.select("component", "id")))
 
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    def unfinished(rows: DataFrame, *key: str) -> DataFrame:
+        """Rows of buckets that hold different components: only there can a link change the result."""
+        return rows.join(rows.groupBy(*key).agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
+            "x <> y").select(*key), list(key))
+
     for hubs_now in HUBS:
         left = left.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(hubs_now)))
-        hubs = left.groupBy("key", "slot").agg(
-            F.min(F.struct("id", "component")).alias("h")).select("key", "slot", "h.*")
-        pairs = left.join(hubs.toDF("key", "hub_slot", "hub", "hub_component"), "key").where(
-            "id <> hub and component <> hub_component").select(
-            F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        found = joined(linked(pairs).select("a", "b").transform(saved))
-        left = left.drop("component").join(found, "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        # A hub still to come may only link items of different components.
-        open_keys = left.groupBy("key").agg(
-            F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-        left = left.join(open_keys, "key").join(
-            hubs.select("key", "slot", F.col("id").alias("hub")), ["key", "slot"]).where("id > hub").select(
-            "key", "id", "component").transform(saved)
+        hubs = left.groupBy("key", "slot").agg(F.min(F.struct("id", "component")).alias("h")).select(
+            "key", "slot", F.col("h.id").alias("next"), F.col("h.component").alias("next_component")).transform(saved)
+        found = joined(left.join(hubs.drop("slot"), "key").where("id <> next and component <> next_component").select(
+            F.least("id", "next").alias("a"), F.greatest("id", "next").alias("b")).distinct())
+        # A hub has met its whole bucket.  The first one stays the measure of the bucket's other items.
+        left = left.join(hubs, ["key", "slot"]).where("id > next").select(
+            "key", "id", "component", F.coalesce("hub", "next").alias("hub"))
+        left = unfinished(labelled(left), "key").select("key", "id", "component", "hub").transform(saved)
         if left.isEmpty():
             return found
-    items = left.select("id", "component").distinct().transform(saved)
-    return joined(linked(rare_pairs(items, sets(items.select("id")), percent)).select("a", "b").transform(saved))
+    # The items that share a difference from their hub form smaller buckets, with hubs of their own.
+    apart = differences(left, sets, percent)
+    smaller = unfinished(labelled(apart), "hub", "member").transform(saved)
+    least = smaller.groupBy("hub", "member").agg(F.min(F.struct("id", "n", "d", "at", "component")).alias("h")).select(
+        "hub", "member", "h.*")
+    found = joined(possible_pairs(smaller, least, percent))
+    smaller = unfinished(labelled(smaller), "hub", "member").transform(saved)
+    # Of the places of a rarest shared difference, one lies in the first half.
+    return joined(possible_pairs(smaller.where(f"2 * {percent} * at <= {100 - percent} * n"), smaller, percent))

@@ -23,8 +23,8 @@ from strata.llm.words import bound, documents, saved
 SHINGLE = 10
 #: Least characters of a line that may be removed; shorter ones repeat by chance.
 SHORTEST = 2 * SHINGLE
-#: Any two of the four least shingles: misses a pair of similarity 0.8 about once in a hundred times.
-LEAST = 4
+#: Any two of the six least shingles: misses a pair of similarity 0.8 less than once in a thousand times.
+LEAST = 6
 PERCENT = 80
 
 
@@ -53,25 +53,32 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     loses a line.  Rows with the same key count as one document.
     """
     lines = _lines(docs, key, text)
-    least = F.slice(F.sort_array(shingles(F.col("line"))), 1, LEAST)
-    signed = lines.select("id", F.struct("doc", "place").alias("at"), least.alias("s")).select(
-        "id", "at", *[F.get("s", F.lit(i)).alias(f"s{i}") for i in range(LEAST)])
+    signature = bound(shingles(F.col("line")), lambda s: F.struct(
+        F.size(s).alias("size"), F.slice(F.sort_array(s), 1, LEAST).alias("least")))
+    signed = lines.select("id", F.struct("doc", "place").alias("at"), signature.alias("s")).select(
+        "id", "at", "s.size", *[F.get("s.least", F.lit(i)).alias(f"s{i}") for i in range(LEAST)])
     distinct = signed.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"),
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.min("size").alias("size"),
         *[F.min(f"s{i}").alias(f"s{i}") for i in range(LEAST)]).transform(saved)
     bands = F.array(*[F.when(F.col(f"s{b}").isNotNull(), F.xxhash64(f"s{a}", f"s{b}"))
                       for a, b in combinations(range(LEAST), 2)])
     buckets = contested(distinct.select(F.explode(F.array_compact(bands)).alias("key"), "id")).transform(saved)
-    sets = lines.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
-        F.min("line").alias("line")).select("id", shingles(F.col("line")).alias("set")).transform(saved)
+    # Texts are kept, not their sets: those take eight bytes for each character.
+    texts = lines.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
+        F.min("line").alias("line")).transform(saved)
+    sizes = distinct.select("id", "size").join(buckets.select("id").distinct(), "id", "left_semi").transform(saved)
+
+    def sets(ids: DataFrame) -> DataFrame:
+        return texts.join(ids, "id", "left_semi").select("id", shingles(F.col("line")).alias("set"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("x", "y"))
-        return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(
-            100 * F.least(F.size("x"), F.size("y")) >= PERCENT * F.greatest(F.size("x"), F.size("y"))).where(
-            100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
+        near = pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b").where(
+            100 * F.least("m", "n") >= PERCENT * F.greatest("m", "n"))
+        common = near.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").withColumn(
+            "common", F.size(F.array_intersect(shingles(F.col("x")), shingles(F.col("y")))))
+        return common.where(100 * F.col("common") >= PERCENT * (F.col("m") + F.col("n") - F.col("common"))).select("a", "b")
 
-    groups = similar_groups(buckets, linked, lambda ids: sets.join(ids, "id", "left_semi"), PERCENT)
+    groups = similar_groups(buckets, linked, sets, PERCENT)
     grouped = distinct.select("id", "n", "first").join(groups, "id", "left")
     leaders = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("leader"))
     doubled = grouped.where("n > 1 or component is not null").join(leaders, "component", "left").select(
