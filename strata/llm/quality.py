@@ -13,19 +13,20 @@ most three to the power of the number of rules, whatever the number of documents
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import log
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.words import bound, documents, spaced, words_of
-from strata.session import checkpoint_root
+from strata.llm.words import bound, documents, saved, spaced, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 STEPS = 30
-#: A rule condemns at most this share of the good documents, and at least that of the bad ones.
-MOST_WRONG, LEAST_FOUND = 0.005, 0.1
+#: Share of votes of each kind that are taken to be chance, so that no single vote decides alone.
+NOISE = 0.01
+#: Marks in a row, or one that stands alone.
+MARKS = r"[\p{P}\p{S}]{2}|(?<=\s)[\p{P}\p{S}](?=\s)"
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -73,7 +74,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(content, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     hashes = F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w))
     return docs.withColumns({
-        "__w": bound(hashes, lambda h: F.struct(F.size(h).alias("n"), repeated_words(h).alias("repeated"))),
+        "__w": bound(hashes, lambda h: F.struct(
+            F.size(h).alias("n"), F.size(F.array_distinct(h)).alias("distinct"), repeated_words(h).alias("repeated"))),
         "__l": bound(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))),
     }).withColumns({
         "n_words": F.col("__w.n").cast("long"),
@@ -82,6 +84,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": (F.col("__l.n") - F.col("__l.distinct")).cast("long"),
         "n_repeat_words": F.col("__w.repeated"),
         "__capitals": F.regexp_count(content, F.lit(r"\p{Lu}")),
+        "__marks": F.regexp_count(content, F.lit(MARKS)),
+        "__distinct": F.col("__w.distinct").cast("double"),
         "__lines": F.col("__l.n"),
     }).drop("__w", "__l")
 
@@ -99,6 +103,9 @@ def votes() -> dict[str, Column]:
         "capitals": rule(F.col("__capitals") * 10 > 3 * chars, F.col("__capitals") * 10 <= chars),
         "repeats": rule((F.col("n_dup_lines") * 10 > 3 * lines) | (F.col("n_repeat_words") * 5 > n),
                         F.col("n_repeat_words") * 20 <= n),
+        "marks": rule(F.col("__marks") * 20 > n, F.col("__marks") * 50 <= n),
+        # The number of distinct words grows about with the root of a text's length.
+        "variety": rule(F.col("__distinct") ** 2 < 16 * n, F.col("__distinct") ** 2 >= 25 * n),
     }
 
 
@@ -113,6 +120,13 @@ class Model:
     good: float
     chances: dict[str, dict[int, tuple[float, float]]]
 
+    def chance(self, pattern: tuple[int, ...]) -> float:
+        """Probability of good given the votes of all rules in order."""
+        odds = log(self.good / (1 - self.good))
+        for by_vote, vote in zip(self.chances.values(), pattern, strict=True):
+            odds += log(by_vote[vote][0] / by_vote[vote][1])
+        return 1 / (1 + exp(-odds))
+
     def posterior(self) -> Column:
         """Probability of good given all votes."""
         odds = F.lit(log(self.good / (1 - self.good)))
@@ -125,33 +139,27 @@ class Model:
 def estimate(voted: DataFrame, rules: list[str], steps: int = STEPS) -> Model:
     """Fit the model by expectation-maximisation over the counts of vote patterns.
 
-    Starts from rules that seldom condemn a good document and each see a fifth of
-    the bad ones, as a document is mostly bad in one way at a time.  Counts are smoothed by that start, so that empty tables and rules that
-    always abstain give defined results too.
+    Starts from rules that seldom condemn a good document and each see a part of the bad
+    ones.  Counts are smoothed by that start, so that empty tables and rules that always
+    abstain give defined results too.  The patterns, three to the power of the number of
+    rules at most, are counted once.
     """
-    patterns = voted.groupBy(*rules).count().coalesce(1).checkpoint()
-    start = {1: (0.945, 0.75), 0: (0.05, 0.05), -1: (0.005, 0.2)}
+    patterns = [(r[:-1], r[-1]) for r in voted.groupBy(*rules).count().collect()]
+    start = {1: (0.93, 0.65), 0: (0.05, 0.05), -1: (0.02, 0.3)}
     model = Model(0.8, {r: dict(start) for r in rules})
+    total = sum(n for _, n in patterns)
     for _ in range(steps):
-        good = F.col("count") * model.posterior()
-        sums = patterns.select(F.sum(good).alias("good"), F.sum("count").alias("all"), *[
-            F.sum(F.when(F.col(r) == v, x)).alias(f"{r} {v} {name}")
-            for r in rules for v in start for name, x in (("good", good), ("all", F.col("count")))]).first()
-        of_good = sums["good"] or 0.0
-        of_bad = (sums["all"] or 0) - of_good
-        chances = {}
-        for r in rules:
-            chances[r] = {}
-            for v, (g, b) in start.items():
-                n = sums[f"{r} {v} good"] or 0.0
-                g = (n + 10 * g) / (of_good + 10)
-                b = ((sums[f"{r} {v} all"] or 0) - n + 10 * b) / (of_bad + 10)
-                chances[r][v] = (g, b) if v >= 0 else (min(g, MOST_WRONG), max(b, LEAST_FOUND))
-        new = Model((of_good + 8) / (of_good + of_bad + 10), chances)
-        moved = abs(new.good - model.good)
-        model = new
-        if moved < 1e-5:
-            break
+        of_good, seen = 0.0, {(r, v): [0.0, 0.0] for r in rules for v in start}
+        for pattern, n in patterns:
+            good = n * model.chance(pattern)
+            of_good += good
+            for at in zip(rules, pattern, strict=True):
+                seen[at][0] += good
+                seen[at][1] += n - good
+        model = Model((of_good + 8) / (total + 10), {r: {
+            v: (NOISE + (1 - 3 * NOISE) * (seen[r, v][0] + 10 * g) / (of_good + 10),
+                NOISE + (1 - 3 * NOISE) * (seen[r, v][1] + 10 * b) / (total - of_good + 10))
+            for v, (g, b) in start.items()} for r in rules})
     return model
 
 
@@ -160,9 +168,9 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Every document gets a value, empty and null texts included.
     """
-    checkpoint_root(docs.sparkSession)
     rules = {f"__vote_{name}": vote.cast("int") for name, vote in votes().items()}
-    voted = measured(docs, text).withColumns(rules).drop(text, "__capitals", "__lines").checkpoint()
+    voted = measured(docs, text).withColumns(rules).drop(
+        text, "__capitals", "__marks", "__distinct", "__lines").transform(saved)
     return voted.withColumn("quality", estimate(voted, list(rules)).posterior()).drop(*rules)
 
 

@@ -86,6 +86,18 @@ def test_quality_has_a_value_for_every_row(docs, nothing):
     assert quality.judged(nothing).count() == 0
 
 
+def test_one_weak_vote_does_not_decide_the_quality(spark):
+    texts = [prose(600 + i, 100) for i in range(200)]
+    junk = [prose(900 + i, 100).replace(" ", "%%% ") for i in range(40)]
+    repeating = prose(5, 90)
+    repeating += " " + " ".join(repeating.split()[:12])
+    rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate([repeating, *texts, *junk])], SCHEMA)
+    repeats = quality.votes()["repeats"]
+    assert quality.measured(rows).where((F.col("doc_id") == 0) & (repeats == -1)).count() == 1
+    good = {r["doc_id"] for r in quality.judged(rows).where("quality >= 0.5").collect()}
+    assert good == set(range(201))
+
+
 def test_near_duplicates_form_components(docs, nothing):
     got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert {k: r["component_id"] for k, r in got.items()} == {
@@ -150,6 +162,9 @@ def test_language_model_knows_its_training_texts(docs, nothing):
     assert got[1]["n_known"] == 201 and got[4]["n_known"] < 151
     assert got[1]["score"] > got[1]["base_score"]
     assert all(r["score"] < 0 for r in rows)
+    untrained = language_model.scored(docs.withColumn("seen", F.lit("kept")), nothing).collect()
+    assert all(np.isfinite(r["score"]) and r["n_known"] == 0 and r["seen"] == "kept" for r in untrained)
+    assert language_model.scored(nothing, docs).count() == 0
 
 
 def test_every_character_is_encoded_as_in_the_library(spark):
