@@ -1,8 +1,8 @@
 """Groups of similar items from candidate buckets, without listing a bucket's pairs.
 
-Items that share a bucket may be similar.  Comparing all pairs of a bucket would grow
-with the square of its size, and a bucket can hold a large part of all items.  So a
-few hubs per bucket are compared with the rest of it first.  Items found similar join
+Items that share a bucket may be similar.  All pairs of a small bucket are compared.
+In a large one that would grow with the square of its size, and a bucket can hold a
+large part of all items.  So a few hubs of it are compared with the rest first.  Items found similar join
 one component, and a bucket whose remaining items all lie in one component is
 finished: more links could not change the result.
 
@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.words import saved
 
-#: Hubs of a bucket in each round.
+#: Most items of a bucket whose pairs are all compared.
+SMALL = 16
+#: Hubs of a larger bucket in each round.
 HUBS = 1, 4
 
 
@@ -94,7 +96,11 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
     union; ``sets`` gives the sets (id, set) of the items in its column id.  Items with no
     similar one are left out.
     """
-    left = buckets.select("key", "id", F.col("id").alias("component"), F.lit(None).cast("long").alias("hub"))
+    sized = buckets.select("key", "id", F.count(F.lit(1)).over(Window.partitionBy("key")).alias("held"))
+    small = sized.where(F.col("held") <= SMALL).select("key", "id")
+    pairs = small.toDF("key", "a").join(small.toDF("key", "b"), "key").where("a < b").select("a", "b").distinct()
+    left = sized.where(F.col("held") > SMALL).select(
+        "key", "id", F.col("id").alias("component"), F.lit(None).cast("long").alias("hub")).transform(saved)
     found = buckets.select("id", F.col("id").alias("component")).limit(0)
 
     def joined(pairs: DataFrame) -> DataFrame:
@@ -109,6 +115,10 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
         return rows.join(rows.groupBy(*key).agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
             "x <> y").select(*key), list(key))
 
+    found = joined(pairs)
+    left = unfinished(labelled(left), "key").select("key", "id", "component", "hub").transform(saved)
+    if left.isEmpty():
+        return found
     for hubs_now in HUBS:
         left = left.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(hubs_now)))
         hubs = left.groupBy("key", "slot").agg(F.min(F.struct("id", "component")).alias("h")).select(

@@ -1,33 +1,77 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a collection.
 
-A line is the set of its character shingles.  One hash function orders the shingles;
-the few least ones are the line's MinHash signature, and every two of them form a
-band.  Lines that share a band are candidates, and candidates are confirmed by the
-Jaccard similarity of their full sets.  Of each group of linked lines only the first
+A line is the set of its character shingles.  MinHash samples of the set form bands.
+Lines that share a band are candidates, and candidates are confirmed by the Jaccard
+similarity of their full sets.  Of each group of linked lines only the first
 occurrence stays.
 
 Equal lines are counted as one before the search, so a line that most documents
-share costs no more than any other.  All steps are DataFrame operations.
+share costs no more than any other.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.components import contested, similar_groups
+from strata.llm import words as W
+from strata.llm.components import similar_groups
 from strata.llm.words import bound, documents, saved
 
 SHINGLE = 10
 #: Least characters of a line that may be removed; shorter ones repeat by chance.
 SHORTEST = 2 * SHINGLE
-#: Any two of the six least shingles: misses a pair of similarity 0.8 less than once in a thousand times.
-LEAST = 6
+#: 14 bands of 4 samples miss a pair of similarity 0.8 less than once in a thousand times.
+BANDS, ROWS = 14, 4
 PERCENT = 80
 
 
+def run_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of all runs of SHINGLE characters, and the place of each line's first.
+
+    Every line has at least SHINGLE characters.
+    """
+    lines = lines.cast(pa.large_binary())
+    ends = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset:lines.offset + len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+    starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first = np.searchsorted(starts, ends - ends[0])
+    whole = np.ones(len(starts) - 1, bool)
+    for k in range(1, SHINGLE):
+        whole[first[1:] - k] = False
+    at = np.flatnonzero(whole)
+    keys = W.mixed(W.span_keys(W.byte_sums(data), starts[at], starts[at + SHINGLE]))
+    return (keys >> np.uint64(32)).astype(np.uint32), first[:-1] - (SHINGLE - 1) * np.arange(len(lines))
+
+
+def band_keys(line: Column) -> Column:
+    """A key for each band of a line's MinHash samples."""
+    @F.arrow_udf("array<long>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        factors = np.random.default_rng(5).integers(0, 1 << 31, (BANDS, ROWS, 2), np.uint32) * np.uint32(2) + np.uint32(1)
+        for lines in batches:
+            parts = [np.zeros((0, BANDS), np.uint64)]
+            for _, part in W.slices(lines, 1 << 18):
+                runs, first = run_hashes(part)
+                keys = np.zeros((len(part), BANDS), np.uint64)
+                for band in range(BANDS):
+                    for one, two in factors[band]:
+                        x = runs * one
+                        x ^= x >> np.uint32(15)
+                        x *= two
+                        least = np.minimum.reduceat(x, first).astype(np.uint64)
+                        keys[:, band] = W.mixed(keys[:, band] * np.uint64(0x9E3779B97F4A7C15) + least + np.uint64(band + 1))
+                parts.append(keys)
+            flat = np.concatenate(parts)
+            yield pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * BANDS, flat.view(np.int64).ravel())
+
+    return run(line)
+
+
 def shingles(line: Column) -> Column:
     """Hashes of all distinct runs of SHINGLE characters; a shorter line is one run."""
     def runs(wide: Column) -> Column:
@@ -53,20 +97,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     loses a line.  Rows with the same key count as one document.
     """
     lines = _lines(docs, key, text)
-    signature = bound(shingles(F.col("line")), lambda s: F.struct(
-        F.size(s).alias("size"), F.slice(F.sort_array(s), 1, LEAST).alias("least")))
-    signed = lines.select("id", F.struct("doc", "place").alias("at"), signature.alias("s")).select(
-        "id", "at", "s.size", *[F.get("s.least", F.lit(i)).alias(f"s{i}") for i in range(LEAST)])
-    distinct = signed.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.min("size").alias("size"),
-        *[F.min(f"s{i}").alias(f"s{i}") for i in range(LEAST)]).transform(saved)
-    bands = F.array(*[F.when(F.col(f"s{b}").isNotNull(), F.xxhash64(f"s{a}", f"s{b}"))
-                      for a, b in combinations(range(LEAST), 2)])
-    buckets = contested(distinct.select(F.explode(F.array_compact(bands)).alias("key"), "id")).transform(saved)
+    distinct = lines.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("first"),
+                                       F.min("line").alias("line")).transform(saved)
+    bands = distinct.select("id", F.explode(band_keys(F.col("line"))).alias("key"))
+    # One shuffle both counts a band's lines and keeps them.
+    buckets = bands.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("key"))).where(
+        "held > 1").select("key", "id").transform(saved)
     # Texts are kept, not their sets: those take eight bytes for each character.
-    texts = lines.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
-        F.min("line").alias("line")).transform(saved)
-    sizes = distinct.select("id", "size").join(buckets.select("id").distinct(), "id", "left_semi").transform(saved)
+    texts = distinct.select("id", "line").join(buckets.select("id").distinct(), "id", "left_semi").transform(saved)
+    sizes = texts.select("id", F.size(shingles(F.col("line"))).alias("size")).transform(saved)
 
     def sets(ids: DataFrame) -> DataFrame:
         return texts.join(ids, "id", "left_semi").select("id", shingles(F.col("line")).alias("set"))

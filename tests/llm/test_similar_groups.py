@@ -52,3 +52,18 @@ def test_line_groups_are_those_of_all_pairs(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = line_dedup.without_repeated_lines(rows).where("n_removed = 0").orderBy("doc_id").collect()
     assert [r["doc_id"] for r in got] == sorted(set(expected))
+
+
+def test_lines_that_share_a_third_of_their_text_are_seldom_candidates(spark):
+    rnd = random.Random(4)
+
+    def made_up(n: int) -> str:
+        return "".join(rnd.choices("abcdefghij klmnop", k=n))
+    start = made_up(80)
+    lines = [start + made_up(120) for _ in range(100)]
+    near = lines[0][:-8] + made_up(8)
+    rows = spark.createDataFrame([(line,) for line in [*lines, near]], "line string").coalesce(1)
+    keys = [set(r[0]) for r in rows.select(line_dedup.band_keys(rows["line"])).collect()]
+    shared = sum(bool(keys[a] & keys[b]) for b in range(100) for a in range(b))
+    assert shared < 0.1 * 100 * 99 / 2
+    assert keys[0] & keys[100]
