@@ -13,6 +13,7 @@ texts are read once for each, and their tokens' levels are filled in step by ste
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from types import SimpleNamespace
 
@@ -29,8 +30,6 @@ END = np.uint64(0x5BD1E9955BD1E995)
 PROBES, BITS = 6, 12
 #: Bytes of text for each part of the filter, and of filter for each broadcast.
 PART_BYTES, SLICE_BYTES = 16 << 20, 256 << 20
-#: Texts that the weights of word pairs are fitted on, about.
-SAMPLE_TEXTS = 2000
 
 
 def _levels() -> np.ndarray:
@@ -200,6 +199,12 @@ def look_up(shared: Broadcast, power: int, scale: float, first: bool) -> Callabl
     return look
 
 
+def token_levels(levels: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Levels of each token of a text, of its pair and of the word before it; before the first is the end."""
+    own, pair = np.frombuffer(levels, np.uint8).reshape(-1, 2).T
+    return own, pair, np.concatenate([own[-1:], own[:-1]])
+
+
 class Model:
     """A filter table written to shared storage, with the totals of its training texts."""
 
@@ -238,32 +243,46 @@ class Model:
                 texts = texts.checkpoint()
         return texts
 
-    def chances(self, levels: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Chance of each token by its pair and by itself, and the level of the word before it.
+    def chances(self, own: np.ndarray, pair: np.ndarray, before: np.ndarray,
+                less: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of each token by its pair and by itself, from the levels of both and of the word before it.
 
         ``less`` is taken off all counts, to leave out the text itself when it was trained on.
         """
-        own, pair = levels[:, 0], levels[:, 1]
-        before = np.concatenate([own[-1:], own[:-1]])
         def count(x: np.ndarray) -> np.ndarray:
             return np.maximum(MEANT[x] - less, 0)
         alone = (count(own) + max(self.distinct, 1) / (self.distinct + 1)) / (self.tokens + self.distinct or 1)
-        return np.minimum(count(pair) / np.maximum(count(before), 1), 1), alone, before
-
-    def fit_weights(self, texts: DataFrame, key: str, text: str = "text") -> None:
-        """Fit how far to trust pairs, by the level of their first word, on a sample of the training texts."""
-        n = texts.count()
-        share = int(min(1.0, SAMPLE_TEXTS / max(n, 1)) * (1 << 20))
-        sample = self.annotated(texts.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share), text)
-        levels = [np.frombuffer(r[0], np.uint8).reshape(-1, 2) for r in sample.select("__seen.levels").collect()]
-        if not levels:
+        return np.minimum(count(pair) / np.maximum(count(before), 1), 1), alone
+
+    def fit_weights(self, texts: DataFrame, text: str = "text") -> None:
+        """Fit how far to trust pairs, by the level of their first word, on all training texts.
+
+        Tokens with the same levels count alike, so the cluster adds up how many there are of each kind.
+        """
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = Counter()
+            for batch in batches:
+                kinds = [np.zeros(0, np.int64)]
+                for levels in batch.column(0):
+                    own, pair, before = (x.astype(np.int64) for x in token_levels(levels.as_py()))
+                    kinds.append(own << 16 | pair << 8 | before)
+                found, n = np.unique(np.concatenate(kinds), return_counts=True)
+                total.update(dict(zip(found.tolist(), n.tolist(), strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())],
+                                             ["kind", "n"])
+
+        levels = self.annotated(texts, text).select("__seen.levels")
+        rows = levels.mapInArrow(count, "kind long, n long").groupBy("kind").agg(F.sum("n")).orderBy("kind").collect()
+        if not rows:
             return
-        pair, alone, before = (np.concatenate(x) for x in zip(*(self.chances(x, 1) for x in levels), strict=True))
+        kind, n = np.array(rows, np.int64).T
+        before = kind & 255
+        pair, alone = self.chances(kind >> 16, kind >> 8 & 255, before, 1)
         weights = np.full(len(MEANT), 0.5)
-        total = np.bincount(before, minlength=len(MEANT)) + 2
+        total = np.bincount(before, n, len(MEANT)) + 2
         for _ in range(20):
             w = weights[before]
-            weights = (np.bincount(before, w * pair / (w * pair + (1 - w) * alone), len(MEANT)) + 0.02) / total
+            weights = (np.bincount(before, n * w * pair / (w * pair + (1 - w) * alone), len(MEANT)) + 0.02) / total
         self.weights = weights
 
     def score(self, levels: Column) -> Column:
@@ -278,7 +297,8 @@ class Model:
             for column in batches:
                 out = []
                 for x in column:
-                    pair, alone, before = chances(model, np.frombuffer(x.as_py(), np.uint8).reshape(-1, 2))
+                    own, pair, before = token_levels(x.as_py())
+                    pair, alone = chances(model, own, pair, before)
                     w = model.weights[before]
                     out.append(float(np.log10(w * pair + (1 - w) * alone).sum()))
                 yield pa.array(out, pa.float64())
@@ -294,7 +314,7 @@ def scored(texts: DataFrame, training: DataFrame, text: str = "text", key: str =
     words are unknown and the scores still are finite.
     """
     model = Model(training, text)
-    model.fit_weights(training, key, text)
+    model.fit_weights(training, text)
     seen = model.annotated(texts, text)
     return seen.withColumns({
         "n_tokens": F.col("__seen.n_tokens"), "n_known": F.col("__seen.n_known"),

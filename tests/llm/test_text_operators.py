@@ -155,6 +155,22 @@ def test_benchmark_passages_of_any_length_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i, i) for i in range(len(items))]
 
 
+def test_pair_weights_are_fitted_on_all_training_texts(spark):
+    texts = spark.range(3000).selectExpr("id as doc_id", "concat_ws(' ', 'a', id % 7, 'b', id % 11, id % 5) as text")
+    model = language_model.Model(texts)
+    model.fit_weights(texts)
+    levels = [language_model.token_levels(r[0]) for r in model.annotated(texts).select("__seen.levels").collect()]
+    own, pair, before = (np.concatenate(x) for x in zip(*levels, strict=True))
+    pair, alone = model.chances(own, pair, before, 1)
+    size = len(model.weights)
+    expected = np.full(size, 0.5)
+    for _ in range(20):
+        w = expected[before]
+        expected = (np.bincount(before, w * pair / (w * pair + (1 - w) * alone), size) + 0.02) / (
+            np.bincount(before, minlength=size) + 2)
+    assert np.allclose(model.weights, expected)
+
+
 def test_language_model_knows_its_training_texts(docs, nothing):
     rows = language_model.scored(docs, docs.where("doc_id <> 4")).collect()
     got = {r["doc_id"]: r for r in rows}
