@@ -7,8 +7,7 @@ reworded passages too.  A window only resembles a passage of about its own lengt
 long items are searched in pieces and short ones with windows as short as they are.  A candidate is confirmed by the longest common subsequence of
 words and by the item's last words, which hold its answer.
 
-Term weights come from all documents.  The decomposition is fitted on the benchmark and
-a bounded sample of documents; the search covers every window.
+Term weights, the decomposition and the search all cover every document.
 """
 
 from __future__ import annotations
@@ -36,8 +35,8 @@ COSINES = 1 << 24
 LEADING = 8
 #: Shares of an item's words, and of its last ANSWER words, that a document must have in order.
 COMMON, ANSWER, ANSWERED = 0.7, 6, 0.5
-#: Bounds of the decomposition's sample and of the items that are broadcast at once.
-SAMPLE_TEXTS, ITEMS = 3000, 2000
+#: Items that are broadcast at once.
+ITEMS = 2000
 
 
 def term(words: np.ndarray) -> np.ndarray:
@@ -110,7 +109,9 @@ def _summed(texts: DataFrame, rows: np.ndarray, back: bool) -> np.ndarray:
         return pa.table({"part": table["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     kind = "part long, sums binary"
-    found = texts.mapInArrow(add, kind).groupBy("part").applyInArrow(merge, kind).orderBy("part").collect()
+    # Sums of many tasks are merged in two steps, so that no group holds those of all.
+    some = texts.mapInArrow(add, kind).groupBy("part", F.spark_partition_id() % 32).applyInArrow(merge, kind)
+    found = some.groupBy("part").applyInArrow(merge, kind).orderBy("part").collect()
     return np.frombuffer(b"".join(r["sums"] for r in found), np.float32).reshape(-1, wide)
 
 
@@ -174,14 +175,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).alias("item"), F.col(passage).alias("text")).where("text is not null")
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    n_items, n_docs = items.count(), texts.count()
-    share = int(min(1.0, SAMPLE_TEXTS / max(n_docs, 1)) * (1 << 20))
-    sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) < share).select("text")
-    few = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(max(1, n_items // ITEMS))) == 0)
-    rows = latent_space(sample.union(few.select("text")), term_weights(texts))
+    rows = latent_space(texts.select("text").union(items.select("text")), term_weights(texts))
     types = {f.name: f.dataType.simpleString() for f in [*texts.schema, *items.schema]}
     kind, found = f"doc {types['doc']}, item {types['item']}, cosine double, common double", []
-    blocks = max(1, -(-n_items // ITEMS))
+    blocks = max(1, -(-items.count() // ITEMS))
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         words = [W.word_hashes(pa.array([r["text"]]))[0] for r in some]

@@ -155,6 +155,15 @@ def test_benchmark_passages_of_any_length_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i, i) for i in range(len(items))]
 
 
+def test_the_latent_space_is_fitted_on_all_texts(spark, monkeypatch):
+    fitted, fit = [], decontamination.latent_space
+    monkeypatch.setattr(decontamination, "latent_space", lambda texts, weights: fitted.append(texts.count()) or fit(texts, weights))
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat_ws(' ', 'made up text', id) as text")
+    benchmark = spark.range(2500).selectExpr("id as item_id", "concat_ws(' ', 'made up item', id) as text")
+    decontamination.leaks(docs, benchmark)
+    assert fitted == [7500]
+
+
 def test_pair_weights_are_fitted_on_all_training_texts(spark):
     texts = spark.range(3000).selectExpr("id as doc_id", "concat_ws(' ', 'a', id % 7, 'b', id % 11, id % 5) as text")
     model = language_model.Model(texts)
