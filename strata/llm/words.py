@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import scratch_folder
+from strata.session import scratch_folder, shuffles_released
 from strata.sources.tables import read_table
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -34,10 +34,12 @@ def saved(rows: DataFrame) -> DataFrame:
     """``rows`` written below the checkpoint folder and read again.
 
     Unlike a checkpoint this gives the planner real sizes.  A checkpoint keeps the estimate
-    of the plan that made it, which multiplies with every join of a loop.
+    of the plan that made it, which multiplies with every join of a loop.  Only the written rows
+    stay on disk, not the shuffles that led to them.
     """
     folder = scratch_folder(rows.sparkSession, "text")
-    rows.write.parquet(folder)
+    with shuffles_released(rows.sparkSession):
+        rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,6 +5,8 @@ All texts, labels and toxic words here are made up for the tests.
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -202,3 +204,18 @@ def test_every_character_is_encoded_as_in_the_library(spark):
     got = bpe_automaton.encode_documents(rows, words.tokenizer_file(name)).orderBy("i").select("encoding.ids").collect()
     for text, r in zip(texts, got):
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return set(re.findall(r"shuffle_\w+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = shuffle_files()
+    rows = words.saved(spark.range(10_000).repartition(3).groupBy((F.col("id") % 100).alias("k")).count())
+    for _ in range(50):  # files are removed in the background
+        if not (left := shuffle_files() - before):
+            break
+        time.sleep(0.1)
+    assert rows.count() == 100 and not left
