@@ -70,7 +70,7 @@ def process_polls(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame
     """
     landing, history = f"{work}/landing", f"{work}/history"
     feeds.land_polls(pages, landing)
-    landed = spark.read.schema(feeds.LANDED_SCHEMA).json(landing)
+    landed = feeds.landed_polls(spark, landing)
     released = C.materialize(spark, feeds.released_polls(pages, landed), "released-polls")
     readings = feeds.page_readings(landed.join(released, "poll"))
     merged = FO.midpoint_fold(readings, ["run", "boreholeNumber"], ["poll", "feed", "page", "item_pos"], F.col("poll"))
@@ -80,7 +80,7 @@ def process_polls(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame
     if last is None:
         return merged.withColumn("id", F.lit(None).cast("long"))
     appended = history_store.append_batch(rows, history, last, "feeds")
-    feeds.retire_polls(spark, [r.poll for r in released.collect()], landing, f"{work}/archive")
+    feeds.retire_polls(spark, last, landing, f"{work}/archive")
     return spark.read.schema(rows.schema).parquet(appended)
 
 

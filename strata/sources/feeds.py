@@ -161,25 +161,45 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 # Polls processed as a whole --------------------------------------------------
 
-LANDED_SCHEMA = "feed string, page int, body string, poll long"
+LANDED_SCHEMA = "feed string, page int, body string, round long, poll long"
+
+
+def complete_polls(pages: DataFrame) -> DataFrame:
+    """``poll, ok`` of each poll: whether the last request of each of its feeds was answered with status 200."""
+    ends = pages.groupBy(F.col("round").alias("poll"), "feed").agg(
+        F.max(F.struct("page", F.coalesce(F.col("status") == 200, F.lit(False)).alias("ok")))["ok"].alias("ok"))
+    return ends.groupBy("poll").agg(F.min("ok").alias("ok"))
 
 
 def land_polls(pages: DataFrame, folder: str) -> None:
-    """Write the successful responses of each poll below ``poll=<number>``, with their place in it."""
-    rows = answered(pages).select("feed", "page", "body", F.col("round").alias("poll"))
+    """Write the successful responses of each poll below ``poll=<number>``, with their place in it.
+
+    All polls up to the last complete one are processed and retired together, so they share the
+    folder of the first of them.  Only a poll that has to wait gets a folder of its own.
+    """
+    last = complete_polls(pages).where("ok").agg(F.max("poll")).first()[0]
+    rows = answered(pages).select("feed", "page", "body", "round")
+    first = None if last is None else rows.where(F.col("round") <= last).agg(F.min("round")).first()[0]
+    if first is not None:
+        rows = rows.withColumn("poll", F.when(F.col("round") <= last, first).otherwise(F.col("round")))
+    else:
+        rows = rows.withColumn("poll", F.col("round"))
     balanced(rows, ["poll"]).write.mode("append").partitionBy("poll").json(folder)
 
 
+def landed_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """``feed, page, body, poll`` of all landed pages."""
+    pages = spark.read.schema(LANDED_SCHEMA).json(folder)
+    return pages.select("feed", "page", "body", F.coalesce("round", "poll").alias("poll"))
+
+
 def released_polls(pages: DataFrame, landed: DataFrame) -> DataFrame:
     """``poll, run`` of the polls that can be processed: each waits for the first complete one from it on.
 
-    A poll is complete when the last request of each of its feeds was answered with status 200.
     Polls that are only ``landed`` were left waiting by earlier runs.  There is one row per poll,
     however many pages it has.
     """
-    ends = pages.groupBy(F.col("round").alias("poll"), "feed").agg(
-        F.max(F.struct("page", F.coalesce(F.col("status") == 200, F.lit(False)).alias("ok")))["ok"].alias("ok"))
-    polls = ends.groupBy("poll").agg(F.min("ok").alias("ok")).unionByName(
+    polls = complete_polls(pages).unionByName(
         landed.select("poll").distinct().withColumn("ok", F.lit(False))).groupBy("poll").agg(F.max("ok").alias("ok"))
     later = Window.orderBy("poll").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return polls.withColumn("run", F.min(F.when(F.col("ok"), F.col("poll"))).over(later)).where(
@@ -192,14 +212,14 @@ def page_readings(landed: DataFrame) -> DataFrame:
     return clean_items(flatten_items(parse_messages(landed.withColumnRenamed("body", "value"), keep), keep))
 
 
-def retire_polls(spark: SparkSession, polls: list[int], folder: str, archive: str) -> None:
-    """Move the folders of processed polls from the landing folder to the archive."""
+def retire_polls(spark: SparkSession, last: int, folder: str, archive: str) -> None:
+    """Move the folders of all polls up to ``last``, the last complete one, from the landing folder to the archive."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(path(archive))
-    for poll in polls:
-        if files.exists(path(f"{folder}/poll={poll}")):  # a poll without a body has landed nothing
-            files.rename(path(f"{folder}/poll={poll}"), path(f"{archive}/poll={poll}"))
+    for name in [f.getPath().getName() for f in files.listStatus(path(folder))]:
+        if name.startswith("poll=") and int(name.removeprefix("poll=")) <= last:
+            files.rename(path(f"{folder}/{name}"), path(f"{archive}/{name}"))
 
 
 def as_raw_messages(pages: DataFrame) -> DataFrame:

@@ -118,3 +118,15 @@ def test_pages_of_a_failed_poll_wait_for_a_complete_one(spark, tmp_path):
     history = spark.read.parquet(f"{work}/history").collect()
     assert sorted((r.id, r.run, r.reading) for r in history) == [(1, 2, 2.0), (2, 2, 15.0), (3, 4, 4.0), (4, 4, 35.0)]
     assert sorted(p.name for p in (tmp_path / "work" / "archive").iterdir()) == [f"poll={i}" for i in (1, 2, 3, 4)]
+
+
+def test_polls_that_are_processed_together_share_a_folder(spark, tmp_path):
+    from helpers import BASE, envelope, item
+    from strata.plans.feeds import process_polls
+    rows = [("a", i, 0, "u", 503 if i in (2, 5, 6) else 200, BASE, envelope([item(rd=float(i))]), None) for i in range(1, 7)]
+    rows += [("b", i, 0, "v", 200, BASE, envelope([item(bh="BH-2", rd=float(i))]), None) for i in range(1, 7)]
+    got = process_polls(spark, spark.createDataFrame(rows, feeds.PAGE_SCHEMA), str(tmp_path)).collect()
+    assert sorted((r.run, r.boreholeNumber, r.reading) for r in got) == [
+        (1, "BH-2", 1.0), (1, "BH-4493", 1.0), (3, "BH-2", 2.5), (3, "BH-4493", 3.0), (4, "BH-2", 4.0), (4, "BH-4493", 4.0)]
+    assert [p.name for p in (tmp_path / "archive").iterdir()] == ["poll=1"]
+    assert sorted(p.name for p in (tmp_path / "landing").glob("poll=*")) == ["poll=5", "poll=6"]
