@@ -178,7 +178,8 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int
     rng = np.random.default_rng(seed)
     split = [t.split() for t in texts]
     seen = Counter(w for ws in split for w in {w.decode(errors="replace").strip(EDGES).lower() for w in ws})
-    known = [w for w, n in seen.most_common(VOCABULARY) if n >= 4 and w]
+    # Equally frequent words are put in order, so that equal texts give an equal model in every process.
+    known = sorted((w for w, n in seen.items() if n >= 4 and w), key=lambda w: (-seen[w], w))[:VOCABULARY]
     vocabulary = {w: i + 1 for i, w in enumerate(known)}
     distinct = sorted({w for ws in split for w in ws})
     number = {w: i for i, w in enumerate(distinct)}

@@ -22,3 +22,10 @@ def test_empty_models_give_defined_results(spark):
     rows = spark.createDataFrame([(1, "words"), (2, None), (3, "")], "doc_id long, text string")
     found = rows.select(toxicity.toxicity(rows.text, {}).alias("t"), language.identified(rows.text, {"languages": []}).alias("l"))
     assert {(r["t"], r["l"]["lang"]) for r in found.collect()} == {(0.0, "und")}
+
+
+def test_equal_texts_give_an_equal_vocabulary():
+    # Words made up for the test; each stands in every text.
+    names = [f"word{i:02}" for i in range(40)]
+    model = toxicity.train([" ".join(names).encode()] * 4, [0, 1, 0, 1], epochs=1)
+    assert list(model["vocabulary"]) == names
