@@ -10,12 +10,17 @@ Only texts are labelled, not windows.  Training first takes every window of a to
 text as toxic; later rounds keep those that the network itself finds toxic, and at
 least the worst one of each text.  Of clean texts, each round takes the worst window
 and a random choice of others.
+
+All labelled texts are learnt from.  A first block of them trains a network from
+scratch in one task.  If there are more, every task goes on from it over its own
+texts, the mean of the tasks' networks is taken, and this is repeated.  The scores of
+all labelled texts then decide where the border between clean and toxic lies.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +34,14 @@ WINDOW, STRIDE = 32, 16
 STATE, WORD, CHARACTER = 12, 12, 8
 PLACES = 8
 EDGES = ".,;:!?\"'()[]{}*#$%&|<>-_"
-#: Bounds of the training sample: texts of each label, their length in characters, and words.
-SAMPLE_TEXTS, SAMPLE_LENGTH, VOCABULARY = 1500, 20_000, 20_000
-EPOCHS = 8
-#: Toxic windows of one training round.
-MOST_WINDOWS = 6000
+#: Words with an embedding of their own: the most frequent ones that stand in so many texts or more.
+VOCABULARY, FEWEST_TEXTS = 20_000, 4
+#: Rounds over the first block of texts, and further ones over all texts if one block does not hold them.
+EPOCHS, PASSES = 6, 2
+#: Bytes of text in the first block; later a task learns from half as many at once.
+BLOCK = 8 << 20
+#: Rows that a network is cut into, so that the means of many networks are taken by several tasks.
+PIECES = 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -66,6 +74,14 @@ class Spellings:
         places = np.arange(self.sizes.sum()) - np.repeat(self.starts, self.sizes)
         self.chars = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64) * PLACES + np.minimum(places, PLACES - 1)
 
+    def take(self, at: np.ndarray) -> Spellings:
+        """Those of the words numbered ``at``."""
+        out = object.__new__(Spellings)
+        out.ids, out.sizes = self.ids[at], self.sizes[at]
+        out.starts = np.cumsum(out.sizes) - out.sizes
+        out.chars = self.chars[np.arange(out.sizes.sum()) + np.repeat(self.starts[at] - out.starts, out.sizes)]
+        return out
+
     def inputs(self, net: dict[str, np.ndarray]) -> np.ndarray:
         chars = np.add.reduceat(net["char"][self.chars], self.starts) / self.sizes[:, None]
         return np.hstack([net["word"][self.ids], chars]).astype(np.float32)
@@ -79,40 +95,55 @@ def windows(n: int) -> np.ndarray:
 
 
 def run_states(gates: np.ndarray, weights: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """States of one recurrent pass; ``gates``: time x window x 3 STATE, the inputs' part."""
-    h = np.zeros((gates.shape[1], STATE), np.float32)
-    out = np.empty((*gates.shape[:2], STATE), np.float32)
-    for t, x in enumerate(gates):
-        s = h @ weights
+    """States of both recurrent passes; ``gates``: time x direction x 3 STATE x window, the inputs' part.
+
+    The second direction runs from the last word to the first.  States are returned at their words.
+    """
+    h = np.zeros((2, STATE, gates.shape[3]), np.float32)
+    out = np.empty((len(gates), *h.shape), np.float32)
+    x = np.empty(gates.shape[1:], np.float32)
+    for t in range(len(gates)):
+        x[0], x[1] = gates[t, 0], gates[-1 - t, 1]
+        s = weights @ h
         zr = _sigmoid(x[:, :2 * STATE] + s[:, :2 * STATE])
         z, r = zr[:, :STATE], zr[:, STATE:]
         c = np.tanh(x[:, 2 * STATE:] + r * s[:, 2 * STATE:])
         if trace is not None:
             trace.append((h, z, r, c, s[:, 2 * STATE:]))
-        h = out[t] = c + z * (h - c)
+        h = c + z * (h - c)
+        out[t, 0], out[-1 - t, 1] = h
     return out
 
 
 def pool(net: dict[str, np.ndarray], states: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
     """Attention weights, pooled states and window scores; ``there``: time x window."""
-    a = np.where(there, states @ net["attend"], -1e9)
+    a = np.where(there, net["attend"] @ states, np.float32(-1e9))
     a = np.exp(a - a.max(axis=0))
     a /= a.sum(axis=0)
-    pooled = np.einsum("tb,tbh->bh", a, states)
-    return a, pooled, _sigmoid(pooled @ net["out"] + net["bias"])
+    pooled = np.einsum("tb,thb->hb", a, states)
+    return a, pooled, _sigmoid(net["out"] @ pooled + net["bias"])
+
+
+def gates_at(gates: np.ndarray, at: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Rows ``at`` (time x window) of ``gates`` in the order of ``run_states``; zero where no word is there."""
+    x = gates[at]
+    if not there.all():
+        x *= there[..., None]
+    return np.ascontiguousarray(x.transpose(0, 2, 1)).reshape(len(at), 2, 3 * STATE, -1)
+
+
+def state_weights(net: dict[str, np.ndarray]) -> np.ndarray:
+    return np.stack([net["ahead_state"].T, net["back_state"].T])
 
 
 def window_scores(net: dict[str, np.ndarray], gates: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Scores of windows of rows of ``gates`` (both directions side by side); -1: no word."""
-    out = np.empty(len(rows), np.float32)
-    for k in range(0, len(rows), 2048):
-        at = np.ascontiguousarray(rows[k:k + 2048].T)
+    out, weights = np.empty(len(rows), np.float32), state_weights(net)
+    for k in range(0, len(rows), 256):  # few enough for the processor's cache
+        at = rows[k:k + 256].T
         there = at >= 0
-        x = gates[at] * there[..., None]
-        states = np.concatenate([
-            run_states(x[..., :3 * STATE], net["ahead_state"]),
-            run_states(x[::-1, :, 3 * STATE:], net["back_state"])[::-1]], axis=2)
-        out[k:k + 2048] = pool(net, states, there)[2]
+        states = run_states(gates_at(gates, at, there), weights).reshape(len(at), 2 * STATE, -1)
+        out[k:k + 256] = pool(net, states, there)[2]
     return out
 
 
@@ -121,87 +152,117 @@ def input_gates(net: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
 
 
 def gradients(net: dict[str, np.ndarray], words: Spellings, at: np.ndarray, labels: np.ndarray) -> dict:
-    """Gradients of the mean log loss over a batch of windows of rows of ``words``."""
+    """Gradients of the mean log loss over a batch of windows; each row of ``words`` stands in one of them."""
     there = at >= 0
-    x = words.inputs(net)
-    gates = input_gates(net, x)[at] * there[..., None]
-    traces: dict[str, list] = {"ahead": [], "back": []}
-    ahead = run_states(gates[..., :3 * STATE], net["ahead_state"], traces["ahead"])
-    back = run_states(gates[::-1, :, 3 * STATE:], net["back_state"], traces["back"])[::-1]
-    states = np.concatenate([ahead, back], axis=2)
+    x, weights = words.inputs(net), state_weights(net)
+    trace: list = []
+    states = run_states(gates_at(input_gates(net, x), at, there), weights, trace).reshape(len(at), 2 * STATE, -1)
     a, pooled, p = pool(net, states, there)
     d = ((p - labels) / len(labels)).astype(np.float32)
-    grads = {"out": pooled.T @ d, "bias": d.sum(keepdims=True)}
-    dpooled = d[:, None] * net["out"]
-    da = np.einsum("bh,tbh->tb", dpooled, states)
+    grads = {"out": pooled @ d, "bias": d.sum(keepdims=True)}
+    dpooled = net["out"][:, None] * d
+    da = np.einsum("hb,thb->tb", dpooled, states)
     da = a * (da - (a * da).sum(axis=0))
-    grads["attend"] = np.einsum("tb,tbh->h", da, states)
-    dstates = a[..., None] * dpooled + da[..., None] * net["attend"]
+    grads["attend"] = np.einsum("tb,thb->h", da, states)
+    part = (a[:, None] * dpooled + da[:, None] * net["attend"][:, None]).reshape(len(at), 2, STATE, -1)
+    dgates, dweights = np.empty((len(at), 2, 3 * STATE, at.shape[1]), np.float32), np.zeros_like(weights)
+    dh = np.zeros_like(part[0])
+    for t in reversed(range(len(at))):
+        h, z, r, c, s = trace[t]
+        dh = dh + np.stack([part[t, 0], part[-1 - t, 1]])
+        dc = dh * (1 - z) * (1 - c * c)
+        dz, dr = dh * (h - c) * z * (1 - z), dc * s * r * (1 - r)
+        ds = np.concatenate([dz, dr, dc * r], axis=1)
+        dgates[t, 0], dgates[-1 - t, 1] = np.concatenate([dz, dr, dc], axis=1)
+        dweights += ds @ h.transpose(0, 2, 1)
+        dh = dh * z + weights.transpose(0, 2, 1) @ ds
+    flat = at[there]
+    order = np.argsort(flat, kind="stable")
+    firsts = np.searchsorted(flat[order], np.arange(len(x)))
+    by_word = np.add.reduceat(dgates.reshape(len(at), 6 * STATE, -1).transpose(0, 2, 1)[there][order], firsts)
     dx = np.zeros_like(x)
-    flat, some = at[there], there
-    for way, part in (("ahead", dstates[..., :STATE]), ("back", dstates[::-1, :, STATE:])):
-        weights, trace = net[f"{way}_state"], traces[way]
-        dgates, dweights = np.empty((*at.shape, 3 * STATE), np.float32), np.zeros_like(weights)
-        dh = np.zeros_like(part[0])
-        for t in reversed(range(len(at))):
-            h, z, r, c, s = trace[t]
-            dh = dh + part[t]
-            dc = dh * (1 - z) * (1 - c * c)
-            dz, dr = dh * (h - c) * z * (1 - z), dc * s * r * (1 - r)
-            ds = np.hstack([dz, dr, dc * r])
-            dgates[t] = np.hstack([dz, dr, dc])
-            dweights += h.T @ ds
-            dh = dh * z + ds @ weights.T
-        if way == "back":
-            dgates = dgates[::-1]
-        by_word = np.zeros((len(x), 3 * STATE), np.float32)
-        np.add.at(by_word, flat, dgates[some])
-        grads |= {f"{way}_state": dweights, f"{way}_in": x.T @ by_word, f"{way}_bias": by_word.sum(axis=0)}
-        dx += by_word @ net[f"{way}_in"].T
-    grads["word"], grads["char"] = np.zeros_like(net["word"]), np.zeros_like(net["char"])
-    np.add.at(grads["word"], words.ids, dx[:, :WORD])
-    np.add.at(grads["char"], words.chars, np.repeat(dx[:, WORD:] / words.sizes[:, None], words.sizes, axis=0))
-    return grads
-
-
-def balance(scores: np.ndarray, labels: np.ndarray) -> np.float32:
-    """Log odds of the score that parts toxic from clean texts with the fewest errors."""
+    for k, way in enumerate(("ahead", "back")):
+        own = by_word[:, 3 * STATE * k:3 * STATE * (k + 1)]
+        grads |= {f"{way}_state": dweights[k].T, f"{way}_in": x.T @ own, f"{way}_bias": own.sum(axis=0)}
+        dx += own @ net[f"{way}_in"].T
+    chars = np.repeat(dx[:, WORD:] / words.sizes[:, None], words.sizes, axis=0)
+    return grads | {"word": sums_at(words.ids, dx[:, :WORD], len(net["word"])),
+                    "char": sums_at(words.chars, chars, len(net["char"]))}
+
+
+def sums_at(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """``size`` rows: sums of the rows of ``values`` with the same number in ``at``."""
+    return np.stack([np.bincount(at, column, size) for column in values.T], axis=1).astype(np.float32)
+
+
+def balance(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.float32:
+    """Log odds of the score that parts toxic from clean texts with the fewest errors.
+
+    ``toxic`` and ``clean`` count the texts of each score.
+    """
     order = np.argsort(-scores, kind="stable")
-    errors = np.cumsum(1 - 2 * labels[order])
+    errors = np.cumsum((clean - toxic)[order])
     k = int(errors.argmin())
     cut = np.clip((scores[order][k] + scores[order][min(k + 1, len(order) - 1)]) / 2, 0.01, 0.99)
     return np.float32(np.log(cut / (1 - cut)))
 
 
-def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int = 7) -> dict:
-    """Fit a network (with Adam) on whole texts with labels 0 and 1."""
-    rng = np.random.default_rng(seed)
-    split = [t.split() for t in texts]
-    seen = Counter(w for ws in split for w in {w.decode(errors="replace").strip(EDGES).lower() for w in ws})
-    # Equally frequent words are put in order, so that equal texts give an equal model in every process.
-    known = sorted((w for w, n in seen.items() if n >= 4 and w), key=lambda w: (-seen[w], w))[:VOCABULARY]
-    vocabulary = {w: i + 1 for i, w in enumerate(known)}
-    distinct = sorted({w for ws in split for w in ws})
-    number = {w: i for i, w in enumerate(distinct)}
-    rows, owner = [], []
-    for k, ws in enumerate(split):
-        if ws:
-            at = windows(len(ws))
-            ids = np.array([number[w] for w in ws] + [-1])
-            rows.append(ids[at])
-            owner += [k] * len(at)
-    rows, owner, given = np.vstack(rows), np.array(owner), np.array(labels, np.float32)
-    truth, net = given[owner], new_network(rng, len(vocabulary))
-    everything = Spellings(distinct, vocabulary)
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
-    step = 0
-    for epoch in range(epochs):
-        p = window_scores(net, input_gates(net, everything.inputs(net)), rows) if epoch else rng.random(len(rows))
-        worst = np.zeros(len(texts), np.float32)
-        np.maximum.at(worst, owner, p)
-        telling = p == worst[owner]
+def text_counts(texts: Iterable[bytes]) -> Counter:
+    """In how many texts each word stands, without case and punctuation around it."""
+    class Plain(dict):
+        def __missing__(self, word: bytes) -> str:
+            self[word] = plain = word.decode(errors="replace").strip(EDGES).lower()
+            return plain
+
+    plain, seen = Plain(), Counter()
+    for text in texts:
+        seen.update({plain[w] for w in set(text.split())})
+    del seen[""]
+    return seen
+
+
+class Examples:
+    """The windows of labelled texts: ``rows`` of distinct ``words``, with the text that owns each."""
+
+    def __init__(self, texts: list[bytes], labels: Iterable[int], vocabulary: dict[str, int]) -> None:
+        split = [t.split() for t in texts]
+        distinct = sorted({w for ws in split for w in ws})
+        self.words = Spellings(distinct, vocabulary)
+        number = {w: i for i, w in enumerate(distinct)}
+        rows = [np.zeros((0, WINDOW), np.int32)]
+        for ws in split:
+            if ws:
+                rows.append(np.array([number[w] for w in ws] + [-1], np.int32)[windows(len(ws))])
+        self.labels = np.array([label for label, ws in zip(labels, split, strict=True) if ws], np.float32)
+        self.owner = np.repeat(np.arange(len(self.labels)), np.array([len(r) for r in rows[1:]], np.int64))
+        self.rows = np.vstack(rows)
+
+    def worst(self, scores: np.ndarray) -> np.ndarray:
+        """The highest of the windows' ``scores`` in each text."""
+        out = np.zeros(len(self.labels), np.float32)
+        np.maximum.at(out, self.owner, scores)
+        return out
+
+
+class Training:
+    """Goes on training ``net`` (with Adam), one block of texts after the other."""
+
+    def __init__(self, net: dict[str, np.ndarray], seed: int) -> None:
+        self.net, self.rng, self.steps = net, np.random.default_rng(seed), 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
+
+    def scores(self, examples: Examples) -> np.ndarray:
+        return window_scores(self.net, input_gates(self.net, examples.words.inputs(self.net)), examples.rows)
+
+    def learn(self, examples: Examples, epoch: int) -> None:
+        """One round over the windows of ``examples``; later epochs take smaller steps."""
+        if not len(examples.rows):
+            return
+        rng, owner, rows = self.rng, examples.owner, examples.rows
+        truth = examples.labels[owner]
+        p = self.scores(examples) if epoch else rng.random(len(rows)).astype(np.float32)
+        telling = p == examples.worst(p)[owner]
         toxic = np.flatnonzero((truth == 1) & (telling | (epoch < 2) | (p >= 0.5)))
-        toxic = rng.permutation(toxic)[:MOST_WINDOWS]
         clean = np.flatnonzero((truth == 0) & ~telling)
         use = rng.permutation(np.concatenate([
             toxic, np.flatnonzero((truth == 0) & telling), rng.permutation(clean)[:len(toxic)]]))
@@ -209,39 +270,135 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int
             batch = rows[use[k:k + 256]].T
             own, at = np.unique(batch, return_inverse=True)
             gap = int(own[0] < 0)
-            words = Spellings([distinct[i] for i in own[gap:]], vocabulary)
+            words = examples.words.take(own[gap:])
             words.ids[rng.random(len(words.ids)) < 0.1] = 0  # so that the characters are learnt too
-            grads = gradients(net, words, at.reshape(batch.shape) - gap, truth[use[k:k + 256]])
-            step += 1
-            for name, g in grads.items():
-                m, v = moments[name]
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                rate = 0.01 / (1 + epoch)
-                net[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    p = window_scores(net, input_gates(net, everything.inputs(net)), rows)
-    worst = np.zeros(len(texts), np.float32)
-    np.maximum.at(worst, owner, p)
-    net["bias"] -= balance(worst, given)
-    return {"net": net, "vocabulary": vocabulary}
+            self.step(gradients(self.net, words, at.reshape(batch.shape) - gap, truth[use[k:k + 256]]), 0.01 / (1 + epoch))
+
+    def step(self, grads: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for name, g in grads.items():
+            m, v = self.moments[name]
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            self.net[name] -= rate * (m / (1 - 0.9 ** self.steps)) / (np.sqrt(v / (1 - 0.99 ** self.steps)) + 1e-8)
+
+
+def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, seed: int = 7,
+          vocabulary: dict[str, int] | None = None) -> dict:
+    """Fit a network on whole texts with labels 0 and 1; the vocabulary is theirs unless given."""
+    if vocabulary is None:
+        seen = text_counts(texts)
+        # Equally frequent words are put in order, so that equal texts give an equal model in every process.
+        known = sorted((w for w, n in seen.items() if n >= FEWEST_TEXTS), key=lambda w: (-seen[w], w))[:VOCABULARY]
+        vocabulary = {w: i + 1 for i, w in enumerate(known)}
+    training = Training(new_network(np.random.default_rng(seed), len(vocabulary)), seed)
+    examples = Examples(texts, labels, vocabulary)
+    for epoch in range(epochs):
+        training.learn(examples, epoch)
+    if len(examples.rows):
+        worst = examples.worst(training.scores(examples))
+        training.net["bias"] -= balance(worst, examples.labels, 1 - examples.labels)
+    return {"net": training.net, "vocabulary": vocabulary}
+
+
+def _packed(net: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([net[k].ravel() for k in sorted(net)])
+
+
+def _unpacked(values: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    names = sorted(like)
+    parts = np.split(values, np.cumsum([like[k].size for k in names])[:-1])
+    return {k: part.reshape(like[k].shape).copy() for k, part in zip(names, parts, strict=True)}
+
 
+def known_words(texts: DataFrame) -> dict[str, int]:
+    """Numbers from 1 for the most frequent words of the column ``text``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in W.slices(batch.column(0), BLOCK):
+                seen = text_counts(W.raw_texts(part))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> dict:
-    """Train on a bounded sample of the labelled texts, chosen by a hash of their key.
+    found = (texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= FEWEST_TEXTS).orderBy(F.desc("n"), "word").limit(VOCABULARY).collect())
+    return {r["word"]: i + 1 for i, r in enumerate(found)}
 
-    Rows without a label or a key are left out; without both labels the model is empty.
+
+def first_network(texts: DataFrame, vocabulary: dict[str, int]) -> dict:
+    """A model trained from scratch, in one task, on ``texts`` (text, label) of about one block."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())]))
+        raw = [t for column in block["text"].chunks for t in W.raw_texts(column)]
+        net = train(raw, block["label"].to_pylist(), vocabulary=shared.value)["net"]
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(net).tobytes()])], ["net"])
+
+    one = texts.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label").select("text", "label")
+    found = one.mapInArrow(run, "net binary").collect()
+    net = new_network(np.random.default_rng(7), len(vocabulary))
+    if found:  # none if a few very long texts leave the first block empty
+        net = _unpacked(np.frombuffer(found[0]["net"], np.float32), net)
+    return {"net": net, "vocabulary": vocabulary}
+
+
+def improved(texts: DataFrame, model: dict, epoch: int) -> dict:
+    """``model`` after a round over all ``texts`` (text, label): the mean of what each task makes of it."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+        task = TaskContext.get().partitionId()
+        net = {k: v.copy() for k, v in shared.value["net"].items()}
+        vocabulary, training = shared.value["vocabulary"], Training(net, task)
+        for batch in batches:
+            for at, part in W.slices(batch.column(0), BLOCK // 2):
+                labels = batch.column(1).slice(at, len(part)).to_pylist()
+                training.learn(Examples(W.raw_texts(part), labels, vocabulary), epoch)
+        if training.steps:
+            pieces = [p.tobytes() for p in np.array_split(_packed(net), PIECES)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(PIECES), pa.int32()), pa.array([task] * PIECES, pa.int32()),
+                 pa.array([training.steps] * PIECES, pa.int64()), pa.array(pieces)], ["piece", "task", "steps", "net"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        table = table.sort_by("task")
+        nets = np.array([np.frombuffer(v, np.float32) for v in table["net"].to_pylist()])
+        values = np.average(nets, axis=0, weights=table["steps"].to_numpy()).astype(np.float32)
+        return pa.table({"piece": table["piece"][:1], "net": pa.array([values.tobytes()])})
+
+    nets = texts.select("text", "label").mapInArrow(run, "piece int, task int, steps long, net binary")
+    pieces = nets.groupBy("piece").applyInArrow(mean, "piece int, net binary").collect()
+    values = np.frombuffer(b"".join(r["net"] for r in sorted(pieces, key=lambda r: r["piece"])), np.float32)
+    return {**model, "net": _unpacked(values, model["net"])}
+
+
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+        block: int = BLOCK) -> dict:
+    """Train on all labelled texts; the first ``block`` bytes or so of them from scratch.
+
+    Rows without a label or a key are left out; without texts of both labels the model is empty.
     """
-    labels = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("__label"))
-    sizes = {r[0]: r[1] for r in labels.groupBy("__label").count().collect()}
+    labels = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label"))
+    found = docs.select(key, F.col(text).alias("text")).join(labels, key).where(F.col("text").rlike(r"[^ \t-\r]"))
+    place = F.xxhash64(key)
+    # Tasks learn from texts in a random order that is the same in every run.
+    texts = W.saved(found.select(place.alias("place"), "text", "label").repartition("place")
+                    .sortWithinPartitions("place", "text", "label"))
+    sizes = texts.groupBy("label").agg(F.sum(F.octet_length("text")).alias("size")).collect()
     if len(sizes) < 2:
         return {}
-    share = F.when(F.col("__label") == 1, min(1.0, SAMPLE_TEXTS / sizes[1])).otherwise(min(1.0, SAMPLE_TEXTS / sizes[0]))
-    chosen = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
-    sample = (docs.select(key, text).join(F.broadcast(chosen), key)
-              .where(F.length(text).between(1, SAMPLE_LENGTH)).orderBy(key).select(text, "__label").collect())
-    if not any(r[0].split() for r in sample):
-        return {}
-    return train([r[0].encode() for r in sample], [r[1] for r in sample])
+    blocks = -(-sum(r["size"] for r in sizes) // block)
+    model = first_network(texts.where(F.pmod("place", F.lit(blocks)) == 0), known_words(texts))
+    if blocks == 1:
+        return model
+    for k in range(PASSES):
+        model = improved(texts, model, 2 + 2 * k)
+    scores = texts.select(F.round(toxicity(F.col("text"), model), 4).alias("score"), "label")
+    counts = scores.groupBy("score").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toArrow()
+    model["net"]["bias"] -= balance(*(counts[c].to_numpy() for c in ("score", "toxic", "clean")))
+    return model
 
 
 def toxicity(text: Column, model: dict) -> Column:

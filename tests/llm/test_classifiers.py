@@ -1,5 +1,7 @@
 """Held-out accuracy of the trained classifiers on the documents table."""
 
+import pytest
+
 from strata.llm import language, toxicity
 
 
@@ -29,3 +31,15 @@ def test_equal_texts_give_an_equal_vocabulary():
     names = [f"word{i:02}" for i in range(40)]
     model = toxicity.train([" ".join(names).encode()] * 4, [0, 1, 0, 1], epochs=1)
     assert list(model["vocabulary"]) == names
+
+
+@pytest.mark.parametrize("block", [toxicity.BLOCK, 1 << 18])
+def test_long_texts_are_learnt_from(spark, block):
+    # Texts made up for the test, each of more than 20,000 characters; "vile" marks the toxic ones.
+    texts = [(i, "some plain words " * 800 + ("vile plain words " if i % 2 else "more plain words ") * 800, i % 2)
+             for i in range(24)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), block=block)
+    assert "vile" in model["vocabulary"]
+    found = rows.select("toxic", (toxicity.toxicity(rows.text, model) >= 0.5).cast("int").alias("predicted"))
+    assert found.where("toxic = predicted").count() == len(texts)
