op10_bpe: follow the longest token of a word first

Symptom: Encoding 0.51 GB of documents took 739 task seconds a GB, nearly all of it Python.
Evidence: In a profile of 8,000 documents, over half of the time went to encoding words met for the first time. Every token that starts at any position of a word was looked up, though only one path leads to its end.
Fix: Walk the same automaton from the start of the word, longest token first, and go back only where no path leads on. No position is entered twice, so long words stay cheap.
Effect: at 0.6 GB of input CPU 780 -> 609 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6617 -> 4619 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 155 -> 105 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 327 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -119,35 +119,45 @@ def has_arc(automaton: dict, token: int, label: int) -> bool:
 def encode_word(automaton: dict, word: str) -> list[int]:
     """Tokens of one word, written in the vocabulary's byte symbols.
 
-    Each beginning of the word has one encoding, so only its last token is kept.  The time grows
-    with the word's length times that of the longest token.
+    From each position the longest arc is followed first, which seldom has to be taken back.  Each
+    beginning of the word has one encoding, so no position is entered twice, and the time grows at
+    most with the word's length times that of the longest token.
     """
+    if not word:
+        return []
     labels, target, moves, n = automaton["labels"], automaton["target"], automaton["moves"], len(word)
-    back, via = [0] * (n + 1), [-1] * (n + 1)
-
-    def follow(i: int, j: int, label: int) -> None:
-        at = via[i]
-        if i:
-            key = target[at] << 32 | label
-            if (arc := moves.get(key)) is None:
-                arc = moves[key] = has_arc(automaton, at, label)
-            if not arc:
-                return
-        back[j], via[j] = i, label
-
-    for i in range(n):
-        if n - i <= automaton["longest"] and via[n] < 0 and (label := labels.get(word[i:] + END, -1)) >= 0:
-            follow(i, n, label)
+    tokens: list[int] = []
+    untried: list[list[tuple[int, int]]] = []
+    entered = set()
+
+    def follows(label: int) -> bool:
+        if not tokens:
+            return True
+        key = target[tokens[-1]] << 32 | label
+        if (arc := moves.get(key)) is None:
+            arc = moves[key] = has_arc(automaton, tokens[-1], label)
+        return arc
+
+    i = 0
+    while True:
+        if n - i <= automaton["longest"] and (label := labels.get(word[i:] + END, -1)) >= 0 and follows(label):
+            return [*tokens, label]
+        arcs = []
         for j in range(i + 1, n):
             if (label := labels.get(word[i:j])) is None:
                 break
-            if label >= 0 and via[j] < 0:
-                follow(i, j, label)
-    out = []
-    while n:
-        out.append(via[n])
-        n = back[n]
-    return out[::-1]
+            if label >= 0:
+                arcs.append((j, label))
+        untried.append(arcs)
+        while True:
+            while not untried[-1]:
+                untried.pop()
+                tokens.pop()
+            i, label = untried[-1].pop()
+            if i not in entered and follows(label):
+                break
+        entered.add(i)
+        tokens.append(label)
 
 
 def _coder(automaton: dict):

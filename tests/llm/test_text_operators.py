@@ -3,6 +3,7 @@
 All texts, labels and toxic words here are made up for the tests.
 """
 
+import json
 import os
 import random
 import re
@@ -219,3 +220,30 @@ def test_a_written_step_leaves_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert rows.count() == 100 and not left
+
+
+def test_a_word_is_encoded_without_trying_labels_from_every_position():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    symbols = bpe_automaton.byte_symbols()
+    merges = [["b", "c"], ["a", "b"], ["d", "e"], ["de", "f"]]
+    vocab = [*symbols, *(s + "</w>" for s in symbols), *("".join(m) for m in merges)]
+    automaton = bpe_automaton.compile_merges(json.dumps({
+        "model": {"vocab": {t: i for i, t in enumerate(vocab)}, "merges": merges}, "added_tokens": []}).encode())
+
+    def tokens(word):
+        return [vocab[i] for i in bpe_automaton.encode_word(automaton, word)]
+
+    # "ab" is the longest label at the start, but "b" and "c" merge before "a" and "b" do.
+    assert tokens("abcx") == ["a", "bc", "x</w>"]
+    assert tokens("abx") == ["ab", "x</w>"]
+    assert tokens("abc") == ["ab", "c</w>"]
+    assert tokens("") == []
+    automaton["labels"] = Counted(automaton["labels"])
+    assert tokens("def" * 6 + "x") == ["def"] * 6 + ["x</w>"]
+    assert automaton["labels"].lookups < 36
